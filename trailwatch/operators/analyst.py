@@ -229,3 +229,28 @@ def label_distribution(labels: DataFrame) -> DataFrame:
     anomalies = F.sum(F.when(F.col("label") != F.lit(vocab.NORMAL_LABEL), F.col("n")).otherwise(0)).over(w)
     rate = F.when(total > 0, F.round(100.0 * anomalies / total, 3)).otherwise(F.lit(0.0))
     return counts.select("label", "n", rate.alias("anomaly_rate_pct"))
+
+
+# ---------------------------------------------------------------------------
+# Flags
+
+def stored_outliers(alerts: DataFrame, min_risk: float = 50.0) -> DataFrame:
+    """Sessions a stored detector run scored at or above ``min_risk``, as an outlier signal."""
+    return alerts.filter(F.col("risk_score") >= F.lit(float(min_risk))).select("session_id")
+
+
+def hybrid_flag(log: DataFrame, alerts: DataFrame, rule_hits: DataFrame, outlier_risk: float = 50.0) -> DataFrame:
+    """Sessions that are outliers or new-device rule hits, each once, naming the flag source.
+
+    An outlier is ``statistical`` whether or not the rule also fired; a rule-only
+    hit is ``rule_based_device_check``.  ``risk_score`` is the alert's, 0 without one.
+    """
+    outl = stored_outliers(alerts, outlier_risk).select("session_id", F.lit(True).alias("_o"))
+    rule = rule_hits.select("session_id", F.lit(True).alias("_r"))
+    flagged = outl.join(rule, "session_id", "full_outer")
+    risk = alerts.select("session_id", F.col("risk_score").alias("_risk"))
+    rows = (log.select("session_id", "entity_id").join(flagged, "session_id", "inner")
+            .join(risk, "session_id", "left"))
+    source = F.when(F.col("_o"), F.lit(vocab.FLAG_STATISTICAL)).otherwise(F.lit(vocab.FLAG_RULE))
+    return rows.select("session_id", "entity_id", F.coalesce("_risk", F.lit(0.0)).alias("risk_score"),
+                       source.alias("flag_source"))

@@ -84,3 +84,25 @@ def feature_freshness(log_pairs: DataFrame, stored_pairs: DataFrame) -> DataFram
                 F.count_if(F.col("_l").isNull()).alias("extra_in_stored"))
     return agg.withColumn("fresh", (F.col("missing_in_stored") == 0) & (F.col("extra_in_stored") == 0)
                           & (F.col("log_rows") == F.col("stored_rows")))
+
+
+def training_attacks(train_rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """Training rows whose label is an attack; rows without a label are not attacks."""
+    lab = labels.filter(F.col("label") != F.lit(vocab.NORMAL_LABEL)).select("session_id", "label")
+    return train_rows.join(lab, "session_id", "inner")
+
+
+def class_weights(attacks: DataFrame, label_col: str = "label") -> DataFrame:
+    """Balancing weight per class: all rows / (number of classes x rows of the class).
+
+    The result has one row per class, a handful of rows.
+    """
+    counts = attacks.groupBy(F.col(label_col).alias("label")).agg(F.count(F.lit(1)).alias("n_rows"))
+    totals = counts.agg(F.sum("n_rows").alias("_all"), F.count(F.lit(1)).alias("_k"))
+    return attach_one_row(counts, totals).select(
+        "label", "n_rows", (F.col("_all") / (F.col("_k") * F.col("n_rows"))).cast("double").alias("weight"))
+
+
+def attack_class_weights(train_rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per attack type among training attacks: row count and balancing weight."""
+    return class_weights(training_attacks(train_rows.select("session_id"), labels))
