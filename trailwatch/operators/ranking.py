@@ -69,3 +69,23 @@ def global_row_number(df: DataFrame, order: Sequence[Column], range_value: Colum
     """Add a 1-based position in ``order`` (a total order), computed range by range."""
     out = global_running_sums(df, order, range_value, {"_rn": F.lit(1).cast("long")}, n_ranges)
     return out.withColumnRenamed("cum__rn", name).drop("total__rn")
+
+
+def exact_quantile(df: DataFrame, value: Column, p: float) -> DataFrame:
+    """One row, ``quantile``: the linearly interpolated ``p`` quantile of the non-null values.
+
+    Positions are found with the range-partitioned running count, so no task sees
+    more than one value range; NULL when there are no values.
+    """
+    if not 0.0 <= p <= 1.0:
+        raise ValueError("p must lie in [0, 1]")
+    vals = df.select(value.cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    run = global_running_sums(vals, [F.col("_v").asc()], F.col("_v"), {"one": F.lit(1).cast("long")})
+    pos = F.lit(p) * (F.col("total_one") - 1)
+    lo, hi = F.floor(pos), F.ceil(pos)
+    picked = run.filter((F.col("cum_one") - 1 == lo) | (F.col("cum_one") - 1 == hi)).select(
+        "_v", (F.col("cum_one") - 1 == lo).alias("_is_lo"), (F.col("cum_one") - 1 == hi).alias("_is_hi"),
+        (pos - lo).alias("_frac"))
+    agg = picked.agg(F.max(F.when(F.col("_is_lo"), F.col("_v"))).alias("_lo"),
+                     F.max(F.when(F.col("_is_hi"), F.col("_v"))).alias("_hi"), F.max("_frac").alias("_f"))
+    return agg.select((F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.col("_f")).alias("quantile"))
