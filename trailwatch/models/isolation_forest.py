@@ -154,9 +154,9 @@ class IsolationForestModel:
     # -- storage ------------------------------------------------------------
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the node table and parameters as Parquet and JSON under ``path``."""
-        spark.createDataFrame(self.nodes, NODE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{path}/nodes")
+        spark.createDataFrame(self.nodes, NODE_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(f"{path}/nodes")
         spark.createDataFrame([(json.dumps(self.params),)], "params string").coalesce(1) \
-            .write.mode("overwrite").json(f"{path}/params")
+            .write.mode("errorifexists").json(f"{path}/params")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "IsolationForestModel":
@@ -269,3 +269,21 @@ def risk_over_batch(df: DataFrame, score_col: str = "anomaly_score", output_col:
     out = attach_one_row(df, rng)
     return out.withColumn(output_col, risk_from_score(F.col(score_col), F.col("_lo"), F.col("_hi"))) \
         .drop("_lo", "_hi")
+
+
+def outlier_threshold(train_scores: DataFrame, score_col: str = "anomaly_score",
+                      contamination: float = 0.02) -> DataFrame:
+    """One row, ``threshold``: the interpolated (1 - contamination) quantile of the training scores."""
+    from trailwatch.operators.ranking import exact_quantile
+
+    return exact_quantile(train_scores, F.col(score_col), 1.0 - contamination).select(
+        F.col("quantile").alias("threshold"))
+
+
+def flag_outliers(df: DataFrame, threshold: DataFrame, score_col: str = "anomaly_score") -> DataFrame:
+    """Attach ``threshold`` and ``is_outlier`` (1 when the score is strictly above it; NULL scores give 0)."""
+    from trailwatch.operators.evaluation import attach_one_row
+
+    out = attach_one_row(df, threshold)
+    return out.withColumn("is_outlier", F.coalesce((F.col(score_col) > F.col("threshold")), F.lit(False))
+                          .cast("int"))

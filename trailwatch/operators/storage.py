@@ -175,4 +175,4 @@ def export_labelled_dataset(spark: SparkSession, log: DataFrame, labels: DataFra
         .write.option("header", True).csv(f"{folder}/sample")
     profiles_keyed(profiles).write.text(f"{folder}/profiles")
     spark.createDataFrame([], "value string").coalesce(1).write.text(f"{folder}/_SUCCESS")
-    return spark.read.schema(full.schema).option("header", True).csv(f"{folder}/log_labelled")
+    return full
