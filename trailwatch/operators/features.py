@@ -122,8 +122,8 @@ def entity_window_sums(log: DataFrame, window_seconds: int = vocab.ENTITY_WINDOW
     }
     rows = log.select("session_id", "entity_id", US, *[v.alias(f"_v_{k}") for k, v in values.items()])
     sums = trailing_sums(rows, ["entity_id"], US, "session_id", window_seconds * SECOND,
-                         {k: F.col(f"_v_{k}") for k in values}, bucket_micros=bucket_micros)
-    return sums.select("session_id", *[(F.col(f"before_{k}") - F.col(f"expired_{k}")).alias(k) for k in values])
+                         {k: F.col(f"_v_{k}") for k in values})
+    return sums.select("session_id", *[F.col(f"trail_{k}").alias(k) for k in values])
 
 
 def _pop_std(n: Column, s: Column, s2: Column) -> Column:
@@ -239,13 +239,12 @@ def ip_window_features(log: DataFrame, window_seconds: int = vocab.IP_WINDOW_SEC
         rows, ["source_ip"], US, "session_id", w,
         before_values={"n": F.lit(1).cast("long"), "fails": F.col("_fail"), "runs": F.col("_open")},
         expired_values={"n": F.lit(1).cast("long"), "fails": F.col("_fail"), "runs": F.col("_close")},
-        bucket_micros=bucket_micros,
     )
     return sums.select(
         "session_id",
-        (F.col("before_n") - F.col("expired_n")).alias("ip_recent_event_count"),
-        (F.col("before_fails") - F.col("expired_fails")).alias("ip_recent_failure_count"),
-        (F.col("before_runs") - F.col("expired_runs")).alias("ip_recent_distinct_entities"),
+        F.col("trail_n").alias("ip_recent_event_count"),
+        F.col("trail_fails").alias("ip_recent_failure_count"),
+        F.col("trail_runs").alias("ip_recent_distinct_entities"),
     )
 
 

@@ -5,10 +5,10 @@ holding a third of the log becomes a third of the job in one task.  The helpers
 here partition by ``(key, time bucket)`` instead and stitch the buckets together
 with small per-bucket aggregates:
 
-* :func:`trailing_sums` gives, for each row, sums over its earlier rows (in
-  ``(time, id)`` order) and sums over the rows older than a window.  Their
-  difference is a trailing-window sum whose frame holds every earlier row at
-  most ``window`` older, ties included, the row itself excluded.
+* :func:`trailing_sums` gives, for each row, the sum over its earlier rows (in
+  ``(time, id)`` order) minus the sum over the rows older than a window: a
+  trailing-window sum whose frame holds every earlier row at most ``window``
+  older, ties included, the row itself excluded.
 * :func:`neighbours` gives the previous and/or next row of the same key.
 
 Both are exact for any bucket size; the bucket only sets the task grain.
@@ -36,62 +36,73 @@ def trailing_sums(
     window_micros: int,
     before_values: Mapping[str, Column],
     expired_values: Mapping[str, Column] | None = None,
-    bucket_micros: int = DEFAULT_BUCKET_MICROS,
+    bucket_micros: int | None = None,
 ) -> DataFrame:
-    """Prefix sums per key, before each row and beyond its window.
+    """Trailing-window sums per key, exact under time ties, with one shuffle of the rows.
 
     ``time_col`` is an integer time (microseconds); ``id_col`` is unique per row
-    and breaks time ties.  For each name ``n`` in ``before_values`` the result has
-    ``before_n``: the sum of the value over the key's rows strictly before the row
-    in ``(time, id)`` order.  For each name in ``expired_values`` (defaults to the
-    same values) it has ``expired_n``: the sum over the key's rows with
-    ``time <= row time - window - 1``.  ``before_n - expired_n`` is then the
-    trailing sum.  Empty sums are 0.  Returns ``id_col`` plus those columns.
-
-    Each row is paired with a probe row at ``time - window - 1``; probes carry zero
-    values and sort after real rows of equal time, so a probe's running sum is the
-    expired sum.  Rows and probes are partitioned by ``(key, time bucket)``; bucket
-    totals turn the running sums within a bucket into running sums over the key.
+    and breaks time ties.  For each name ``n`` the result has ``trail_n``:
+
+        sum of ``before_values[n]`` over the key's rows strictly before the row
+        in (time, id) order, minus the sum of ``expired_values[n]`` (default: the
+        same values) over the key's rows with ``time <= row time - window - 1``.
+
+    With equal values that is the sum over every earlier row at most ``window``
+    older, ties included and the row itself excluded.  Returns ``id_col`` plus
+    the ``trail_`` columns.
+
+    Rows are cut into buckets of width ``B``, with ``window + 1 = m x B + r``.
+    The oldest time a row of bucket b still sees lies in bucket b - m or
+    b - m - 1, so each row also goes, shifted forward by ``window + 1``, to
+    buckets c + m and c + m + 1 as a negative "expiry" row.  One running sum per
+    (key, bucket) over real and expiry rows, plus a small per-(key, bucket)
+    table of earlier-bucket totals, gives the trailing sum; a hot key is spread
+    over many buckets and no row is paired with another.
     """
     expired_values = dict(before_values if expired_values is None else expired_values)
     names = list(dict.fromkeys(list(before_values) + list(expired_values)))
     keys = list(keys)
-
-    # Each value rides in the real row; probes carry zeros of the same type.
-    real_cols = []
-    for n in names:
-        b = before_values.get(n)
-        e = expired_values.get(n)
-        real_cols.append((b if b is not None else F.lit(0)).alias(f"_b_{n}"))
-        real_cols.append((e if e is not None else F.lit(0)).alias(f"_e_{n}"))
-    real = df.select(*[F.col(k) for k in keys], F.col(time_col).alias("_t"), F.col(id_col).alias("_id"),
-                     F.lit(0).alias("_kind"), *real_cols)
-    zero_cols = [F.lit(0).cast(real.schema[c].dataType).alias(c) for c in real.columns if c.startswith(("_b_", "_e_"))]
-    probe = df.select(*[F.col(k) for k in keys], (F.col(time_col) - F.lit(window_micros + 1)).alias("_t"),
-                      F.col(id_col).alias("_id"), F.lit(1).alias("_kind"), *zero_cols)
-    u = real.unionByName(probe).withColumn("_bk", _bucket(F.col("_t"), bucket_micros))
-
-    sum_cols = [c for c in real.columns if c.startswith(("_b_", "_e_"))]
-    w_local = (Window.partitionBy(*keys, "_bk").orderBy("_t", "_kind", "_id")
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    u = u.select(*keys, "_t", "_id", "_kind", "_bk", *sum_cols,
-                 *[F.sum(c).over(w_local).alias(f"_run{c}") for c in sum_cols])
-
-    totals = u.groupBy(*keys, "_bk").agg(*[F.sum(c).alias(f"_tot{c}") for c in sum_cols])
-    w_keys = Window.partitionBy(*keys).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, "_bk", *[F.coalesce(F.sum(f"_tot{c}").over(w_keys), F.lit(0)).alias(f"_off{c}")
-                                            for c in sum_cols])
-    u = u.join(offsets, [*keys, "_bk"], "inner")
-
-    real_out = u.filter(F.col("_kind") == 0).select(
-        "_id",
-        *[(F.col(f"_off_b_{n}") + F.col(f"_run_b_{n}") - F.col(f"_b_{n}")).alias(f"before_{n}")
-          for n in before_values],
-    )
-    probe_out = u.filter(F.col("_kind") == 1).select(
-        "_id", *[(F.col(f"_off_e_{n}") + F.col(f"_run_e_{n}")).alias(f"expired_{n}") for n in expired_values],
-    )
-    return real_out.join(probe_out, "_id", "inner").withColumnRenamed("_id", id_col)
+    w1 = int(window_micros) + 1
+    bucket = int(bucket_micros or max(1, w1 // 64))
+    m, r = divmod(w1, bucket)
+    targets = [m, m + 1] if r else [m]
+
+    def val(mapping: Mapping[str, Column], n: str) -> Column:
+        v = mapping.get(n)
+        return v if v is not None else F.lit(0)
+
+    base = df.select(*[F.col(k) for k in keys], F.col(time_col).alias("_t"), F.col(id_col).alias("_id"),
+                     *[val(before_values, n).alias(f"_b_{n}") for n in names],
+                     *[val(expired_values, n).alias(f"_e_{n}") for n in names])
+    base = base.withColumn("_bk", _bucket(F.col("_t"), bucket))
+    real = base.select(*keys, "_bk", "_t", "_id", F.lit(1).alias("_kind"),
+                       *[F.col(f"_b_{n}").alias(f"_v_{n}") for n in names],
+                       *[F.col(f"_b_{n}").alias(f"_self_{n}") for n in names])
+    zero = {n: F.lit(0).cast(base.schema[f"_b_{n}"].dataType) for n in names}
+    expiry = base.select(*keys, F.explode(F.array(*[F.col("_bk") + F.lit(d) for d in targets])).alias("_bk"),
+                         (F.col("_t") + F.lit(w1)).alias("_t"), "_id", F.lit(0).alias("_kind"),
+                         *[(-F.col(f"_e_{n}")).alias(f"_v_{n}") for n in names],
+                         *[zero[n].alias(f"_self_{n}") for n in names])
+    u = real.unionByName(expiry)
+    w_run = (Window.partitionBy(*keys, "_bk").orderBy("_t", "_kind", "_id")
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    u = u.select(*keys, "_bk", "_id", "_kind",
+                 *[(F.sum(f"_v_{n}").over(w_run) - F.col(f"_self_{n}")).alias(f"_run_{n}") for n in names])
+    u = u.filter(F.col("_kind") == 1)
+
+    # Earlier buckets: sum(before) over buckets < b minus sum(expired) over buckets < b - m - 1,
+    # from one row per (key, bucket): at most the number of rows, usually far fewer.
+    totals = base.groupBy(*keys, "_bk").agg(*[F.sum(f"_b_{n}").alias(f"_tb_{n}") for n in names],
+                                            *[F.sum(f"_e_{n}").alias(f"_te_{n}") for n in names])
+    w_before = Window.partitionBy(*keys).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
+    w_recent = Window.partitionBy(*keys).orderBy("_bk").rangeBetween(-(m + 1), -1)
+    offsets = totals.select(
+        *keys, "_bk",
+        *[(F.coalesce(F.sum(F.col(f"_tb_{n}") - F.col(f"_te_{n}")).over(w_before), F.lit(0))
+           + F.coalesce(F.sum(f"_te_{n}").over(w_recent), F.lit(0))).alias(f"_off_{n}") for n in names])
+    out = u.join(offsets, [*keys, "_bk"], "inner")
+    return out.select(F.col("_id").alias(id_col),
+                      *[(F.col(f"_off_{n}") + F.col(f"_run_{n}")).alias(f"trail_{n}") for n in names])
 
 
 def neighbours(
