@@ -10,6 +10,7 @@ share a range, so ties are never split.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml.feature import Bucketizer
@@ -37,7 +38,8 @@ def global_running_sums(
     for name, v in values.items():
         d = d.withColumn(f"_val_{name}", v)
     probs = [i / n_ranges for i in range(1, n_ranges)]
-    edges = sorted(set(d.approxQuantile("_rv", probs, relative_error))) if n_ranges > 1 else []
+    found = d.approxQuantile("_rv", probs, relative_error) if n_ranges > 1 else []
+    edges = sorted({e for e in found if math.isfinite(e)})
     splits = [float("-inf"), *edges, float("inf")]
     d = Bucketizer(splits=splits, inputCol="_rv", outputCol="_rg", handleInvalid="keep").transform(d)
     d = d.withColumn("_rg", F.col("_rg").cast("int"))

@@ -6,10 +6,11 @@ lazy result.  They share the operators of :mod:`trailwatch.operators.features`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailwatch.operators import features as fx
+from trailwatch.operators.ranking import global_row_number
 from trailwatch.sources.tables import read_clean_log
 
 
@@ -115,7 +116,10 @@ def new_device_travel(spark: SparkSession, base_dir: str) -> DataFrame:
         hits.join(log.select("session_id", "timestamp", "source_ip", "device_fingerprint"), "session_id")
         .join(travel, "session_id")
     )
-    rank = F.row_number().over(Window.orderBy(F.col("implied_speed_kmh").desc_nulls_last(), F.col("session_id")))
-    return rows.select("session_id", "entity_id", "timestamp", "source_ip", "device_fingerprint",
-                       "time_gap_seconds", "geo_distance_km", "implied_speed_kmh",
-                       rank.cast("long").alias("speed_rank"))
+    # Ranked range by range on the speed (NULL speeds last), so no task holds every hit.
+    order = [F.col("implied_speed_kmh").desc_nulls_last(), F.col("session_id").asc()]
+    range_value = F.coalesce(-F.col("implied_speed_kmh"), F.lit(float("inf")))
+    ranked = global_row_number(rows, order, range_value, name="speed_rank")
+    return ranked.select("session_id", "entity_id", "timestamp", "source_ip", "device_fingerprint",
+                         "time_gap_seconds", "geo_distance_km", "implied_speed_kmh",
+                         F.col("speed_rank").cast("long").alias("speed_rank"))
