@@ -95,7 +95,10 @@ def feature_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def model_input(spark: SparkSession, base_dir: str) -> DataFrame:
-    return fx.model_input(fx.feature_matrix(read_clean_log(spark, base_dir)))
+    """The fifteen model inputs per session, from the stored feature table (rebuilt only when stale)."""
+    from trailwatch.plans.models import feature_table
+
+    return fx.model_input(feature_table(spark, base_dir))
 
 
 def new_device_rule(spark: SparkSession, base_dir: str) -> DataFrame:
