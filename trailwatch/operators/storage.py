@@ -19,6 +19,7 @@ from trailwatch.sources import snapshots as snap
 from trailwatch.sources.tables import clean_log, quarantine
 
 RESET, APPEND = "reset", "append"
+CSV_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 class DuplicateKeyError(ValueError):
@@ -167,12 +168,16 @@ def export_labelled_dataset(spark: SparkSession, log: DataFrame, labels: DataFra
     """
     folder = snap.new_snapshot_path(out_dir)
     full = labelled_log(log, labels)
-    full.drop("label").write.option("header", True).csv(f"{folder}/log")
-    full.write.option("header", True).csv(f"{folder}/log_labelled")
-    labels.join(log.select("session_id"), "session_id", "left_semi") \
-        .select("session_id", "event_id", "entity_id", "label").write.option("header", True).csv(f"{folder}/labels")
-    full.drop("label").orderBy("session_id").limit(sample_rows).coalesce(1) \
-        .write.option("header", True).csv(f"{folder}/sample")
+
+    def csv(df: DataFrame, name: str) -> None:
+        # Timestamps keep all six fractional digits; whole seconds are written with zeros.
+        df.write.option("header", True).option("timestampNTZFormat", CSV_TIMESTAMP).csv(f"{folder}/{name}")
+
+    csv(full.drop("label"), "log")
+    csv(full, "log_labelled")
+    csv(labels.join(log.select("session_id"), "session_id", "left_semi")
+        .select("session_id", "event_id", "entity_id", "label"), "labels")
+    csv(full.drop("label").orderBy("session_id").limit(sample_rows).coalesce(1), "sample")
     profiles_keyed(profiles).write.text(f"{folder}/profiles")
     spark.createDataFrame([], "value string").coalesce(1).write.text(f"{folder}/_SUCCESS")
     return full

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trailwatch import schemas
 
@@ -71,3 +72,35 @@ def unique_labels(labels: DataFrame) -> DataFrame:
 
 def read_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     return unique_labels(read_table(spark, base_dir, "session_labels"))
+
+
+# ---------------------------------------------------------------------------
+# Raw hand-off files
+
+def read_access_log_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The 19-column log from CSV with a header, under the declared schema.
+
+    Timestamps with and without fractional seconds both parse, to the microsecond.
+    """
+    text = T.StructType([T.StructField(f.name, T.StringType()) for f in schemas.ACCESS_LOG.fields])
+    raw = spark.read.schema(text).option("header", True).option("mode", "PERMISSIVE").csv(path)
+    return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) if f.name != "timestamp"
+                        else F.to_timestamp_ntz(F.col("timestamp")).alias("timestamp")
+                        for f in schemas.ACCESS_LOG.fields])
+
+
+def read_labels_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The four-column ground-truth file from CSV with a header."""
+    return spark.read.schema(schemas.LABELS).option("header", True).csv(path)
+
+
+def read_profiles_json(spark: SparkSession, path: str, whole_document: bool = False) -> DataFrame:
+    """Entity profiles from JSON objects keyed by entity id.
+
+    Accepts JSON lines of one or more ``{"<entity_id>": {profile}}`` objects, so a
+    large keyed document split into lines is read in parallel; with
+    ``whole_document`` each file is one (possibly multi-line) keyed document.
+    """
+    profile = T.StructType(schemas.PROFILE_FIELDS)
+    keyed = spark.read.text(path, wholetext=whole_document).select(F.from_json(F.col("value"), T.MapType(T.StringType(), profile)).alias("m"))
+    return keyed.select(F.explode("m").alias("entity_id", "p")).select("entity_id", "p.*")
