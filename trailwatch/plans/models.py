@@ -210,11 +210,19 @@ def deviation_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return xp.deviation_summary(_deviation_arrays(spark, base_dir), hybrid_flag(spark, base_dir))
 
 
-def build_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Score, flag, classify and explain the whole clean log with the fitted models."""
+def build_alerts(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
+    """Score, flag, classify and explain the whole clean log with the fitted models.
+
+    The run is stored as a new snapshot of the alerts table (replacing the
+    previous run for readers) and the stored rows are returned.
+    """
+    from trailwatch.operators.alerts import write_alerts
+
     run = training_run(spark, base_dir)
-    return _build_alerts(spark, run.features, run.detector, run.classifier,
-                         _forest_stage_path(run.classifier_path), labels=read_labels(spark, base_dir))
+    alerts = _build_alerts(spark, run.features, run.detector, run.classifier,
+                           _forest_stage_path(run.classifier_path), labels=read_labels(spark, base_dir))
+    path = write_alerts(alerts, out_root or f"{work_root(spark, base_dir)}/alerts")
+    return spark.read.parquet(path)
 
 
 def train_and_evaluate(spark: SparkSession, base_dir: str, unlabelled: str = "fail") -> DataFrame:
