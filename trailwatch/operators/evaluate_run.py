@@ -15,9 +15,9 @@ from trailwatch.sources.snapshots import new_snapshot_path
 def evaluate(spark: SparkSession, run, labels: DataFrame, out_root: str) -> DataFrame:
     """One row of split sizes, detection metrics on test rows and type metrics on true test attacks.
 
-    Detection judges the forest's outlier flag (prediction) and anomaly score
+    Detection measures the forest's outlier flag (prediction) and anomaly score
     (ranking) against ``label != normal``; test sessions without a label are
-    left out.  The classifier is judged on the true attacks among test rows.
+    left out.  The classifier is measured on the true attacks among test rows.
     The row, with dataset and coverage figures, is also written as JSON under
     a new folder of ``out_root``.
     """

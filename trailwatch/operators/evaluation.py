@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -196,31 +196,51 @@ def multiclass_confusion(pairs: DataFrame) -> DataFrame:
 
 
 def classification_report(matrix: DataFrame) -> DataFrame:
-    rows = matrix.groupBy(F.col("true_type").alias("class")).agg(F.sum("n_rows").alias("support"))
-    cols = matrix.groupBy(F.col("predicted_type").alias("class")).agg(F.sum("n_rows").alias("_col"))
-    diag = matrix.filter(F.col("true_type") == F.col("predicted_type")).select(
-        F.col("true_type").alias("class"), F.col("n_rows").alias("_d"))
-    per = rows.join(cols, "class", "full_outer").join(diag, "class", "left").select(
-        "class", F.coalesce("support", F.lit(0)).cast("long").alias("support"),
-        F.coalesce("_col", F.lit(0)).alias("_col"), F.coalesce("_d", F.lit(0)).alias("_d"))
+    """Per-class precision, recall, F1 and support, then accuracy, macro and weighted averages.
+
+    One aggregation gives each class its row sum, column sum and diagonal; the
+    summary rows come from a window over those few class rows (one per class),
+    so the matrix is computed once.
+    """
+    parts = matrix.select(F.explode(F.array(
+        F.struct(F.col("true_type").alias("class"), F.col("n_rows").alias("support"), F.lit(0).cast("long")
+                 .alias("_col"), F.when(F.col("true_type") == F.col("predicted_type"), F.col("n_rows"))
+                 .otherwise(F.lit(0)).cast("long").alias("_d")),
+        F.struct(F.col("predicted_type").alias("class"), F.lit(0).cast("long").alias("support"),
+                 F.col("n_rows").cast("long").alias("_col"), F.lit(0).cast("long").alias("_d")),
+    )).alias("e")).select("e.*")
+    per = parts.groupBy("class").agg(F.sum("support").cast("long").alias("support"), F.sum("_col").alias("_col"),
+                                     F.sum("_d").alias("_d"))
     precision = _div(F.col("_d"), F.col("_col"))
     recall = _div(F.col("_d"), F.col("support"))
-    per = per.select("class", precision.alias("precision"), recall.alias("recall"), "support", "_d")
+    per = per.select("class", "support", "_d", precision.alias("precision"), recall.alias("recall"))
     per = per.withColumn("f1", _div(2 * F.col("precision") * F.col("recall"), F.col("precision") + F.col("recall")))
-    summary = per.agg(F.sum("_d").alias("_dt"), F.sum("support").alias("_n"),
-                      F.avg("precision").alias("_mp"), F.avg("recall").alias("_mr"), F.avg("f1").alias("_mf"),
-                      F.sum(F.col("precision") * F.col("support")).alias("_wp"),
-                      F.sum(F.col("recall") * F.col("support")).alias("_wr"),
-                      F.sum(F.col("f1") * F.col("support")).alias("_wf"))
-    acc = _div(F.col("_dt"), F.col("_n"))
-    n = F.coalesce(F.col("_n"), F.lit(0)).cast("long")
-    accuracy = summary.select(F.lit("accuracy").alias("class"), acc.alias("precision"), acc.alias("recall"),
-                              acc.alias("f1"), n.alias("support"))
-    macro = summary.select(F.lit("macro avg").alias("class"), F.coalesce("_mp", F.lit(0.0)).alias("precision"),
-                           F.coalesce("_mr", F.lit(0.0)).alias("recall"), F.coalesce("_mf", F.lit(0.0)).alias("f1"),
-                           n.alias("support"))
-    weighted = summary.select(F.lit("weighted avg").alias("class"), _div(F.col("_wp"), F.col("_n")).alias("precision"),
-                              _div(F.col("_wr"), F.col("_n")).alias("recall"), _div(F.col("_wf"), F.col("_n")).alias("f1"),
-                              n.alias("support"))
-    return per.select("class", "precision", "recall", "f1", "support").unionByName(accuracy) \
-        .unionByName(macro).unionByName(weighted)
+    # At most one row per class: a single-partition window over them is bounded.
+    w = Window.partitionBy(F.lit(0))
+    n = F.sum("support").over(w)
+    acc = _div(F.sum("_d").over(w), n)
+    rows = per.select(
+        "class", "precision", "recall", "f1", "support",
+        (F.row_number().over(w.orderBy("class")) == 1).alias("_first"),
+        acc.alias("_acc"), n.alias("_n"),
+        F.avg("precision").over(w).alias("_mp"), F.avg("recall").over(w).alias("_mr"), F.avg("f1").over(w).alias("_mf"),
+        _div(F.sum(F.col("precision") * F.col("support")).over(w), n).alias("_wp"),
+        _div(F.sum(F.col("recall") * F.col("support")).over(w), n).alias("_wr"),
+        _div(F.sum(F.col("f1") * F.col("support")).over(w), n).alias("_wf"))
+
+    def entry(name, p, r, f, sup):
+        return F.struct(F.lit(name).alias("class"), p.alias("precision"), r.alias("recall"), f.alias("f1"),
+                        sup.cast("long").alias("support"))
+
+    summary = [entry("accuracy", F.col("_acc"), F.col("_acc"), F.col("_acc"), F.col("_n")),
+               entry("macro avg", F.col("_mp"), F.col("_mr"), F.col("_mf"), F.col("_n")),
+               entry("weighted avg", F.col("_wp"), F.col("_wr"), F.col("_wf"), F.col("_n"))]
+    own = entry(None, F.col("precision"), F.col("recall"), F.col("f1"), F.col("support")).withField(
+        "class", F.col("class"))
+    out = rows.select(F.explode(F.when(F.col("_first"), F.array(own, *summary)).otherwise(F.array(own))).alias("e"))
+    # With no classes at all the summary rows still appear, all zero.
+    zero = F.lit(0.0)
+    empty = per.agg(F.count(F.lit(1)).alias("_k")).filter(F.col("_k") == 0).select(F.explode(F.array(
+        entry("accuracy", zero, zero, zero, F.lit(0)), entry("macro avg", zero, zero, zero, F.lit(0)),
+        entry("weighted avg", zero, zero, zero, F.lit(0)))).alias("e"))
+    return out.select("e.*").unionByName(empty.select("e.*"))

@@ -73,7 +73,7 @@ def assign_session_ids(log: DataFrame) -> DataFrame:
 
 
 def feature_freshness(log_pairs: DataFrame, stored_pairs: DataFrame) -> DataFrame:
-    """Compare two (session_id, event_id) sets: counts, differences both ways, and a verdict."""
+    """Compare two (session_id, event_id) sets: counts, differences both ways, and a decision."""
     lp = log_pairs.select("session_id", "event_id")
     sp = stored_pairs.select("session_id", "event_id")
     j = lp.select(F.col("session_id").alias("ls"), F.col("event_id").alias("le"), F.lit(1).alias("_l")).join(

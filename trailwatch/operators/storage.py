@@ -120,9 +120,9 @@ def stored_features_fresh(spark: SparkSession, path: str, log: DataFrame, params
         return False
     from trailwatch.operators.labels import feature_freshness
 
-    verdict = feature_freshness(log.select("session_id", "event_id"),
+    decision = feature_freshness(log.select("session_id", "event_id"),
                                 spark.read.parquet(f"{path}/table").select("session_id", "event_id")).first()
-    return bool(verdict["fresh"])
+    return bool(decision["fresh"])
 
 
 def build_feature_table(spark: SparkSession, log: DataFrame, root: str,

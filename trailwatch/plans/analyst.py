@@ -8,12 +8,13 @@ paged queries sort with a bounded limit, so only the page leaves the tasks.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trailwatch.operators import analyst as an
 from trailwatch.operators import coverage as cov
 from trailwatch.operators import features as fx
 from trailwatch.operators.replay import replay_schedule as _replay_schedule
-from trailwatch.sources.tables import read_clean_log, read_labels, read_table
+from trailwatch.sources.tables import normalized_result, read_clean_log, read_labels, read_table
 
 
 def _profiles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -62,7 +63,9 @@ def coverage_checks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def device_trust(spark: SparkSession, base_dir: str, flagged_only: bool = False) -> DataFrame:
     """Known and spoofed device fingerprints per entity, with a trust status."""
-    return an.device_trust(_profiles(spark, base_dir), read_clean_log(spark, base_dir), _alerts(spark, base_dir),
+    alerts = _alerts(spark, base_dir)
+    spoofed = alerts.filter(F.col("predicted_type") == F.lit("device_spoofing"))
+    return an.device_trust(_profiles(spark, base_dir), read_clean_log(spark, base_dir, sessions=spoofed), alerts,
                            flagged_only=flagged_only)
 
 
@@ -85,7 +88,7 @@ def list_entities(spark: SparkSession, base_dir: str, entity_type: str | None =
 def get_entity(spark: SparkSession, base_dir: str, entity_id: str = "") -> DataFrame:
     """One entity profile with its activity fields; no rows for an unknown id."""
     profiles = an.get_entity(_profiles(spark, base_dir), entity_id)
-    log = an.get_entity(read_clean_log(spark, base_dir), entity_id)
+    log = read_clean_log(spark, base_dir, F.col("entity_id") == F.lit(entity_id))
     return an.entity_activity(profiles, log)
 
 
@@ -101,20 +104,29 @@ def profile_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def entity_history(spark: SparkSession, base_dir: str, entity_id: str = "", limit: int = 200) -> DataFrame:
     """An entity's most recent sessions, newest first."""
-    return an.entity_history(read_clean_log(spark, base_dir), entity_id, limit)
+    log = read_clean_log(spark, base_dir, F.col("entity_id") == F.lit(entity_id))
+    return an.entity_history(log, entity_id, limit)
 
 
 def list_sessions(spark: SparkSession, base_dir: str, entity_id: str | None = None,
                   resource_accessed: str | None = None, auth_result: str | None = None, limit: int = 100,
                   offset: int = 0) -> DataFrame:
     """One page of the filtered log, newest first."""
-    return an.list_sessions(read_clean_log(spark, base_dir), entity_id, resource_accessed, auth_result, limit,
+    cond = F.lit(True)
+    if entity_id:
+        cond = cond & (F.col("entity_id") == F.lit(entity_id))
+    if resource_accessed:
+        cond = cond & (F.col("resource_accessed") == F.lit(resource_accessed))
+    if auth_result:
+        cond = cond & (normalized_result("auth_result") == F.lit(auth_result))
+    return an.list_sessions(read_clean_log(spark, base_dir, cond), entity_id, resource_accessed, auth_result, limit,
                             offset)
 
 
 def alert_details(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored alerts with their session context."""
-    return an.alert_details(_alerts(spark, base_dir), read_clean_log(spark, base_dir))
+    alerts = _alerts(spark, base_dir)
+    return an.alert_details(alerts, read_clean_log(spark, base_dir, sessions=alerts))
 
 
 def alert_queue(spark: SparkSession, base_dir: str, predicted_type: str | None = None,

@@ -226,7 +226,7 @@ def build_alerts(spark: SparkSession, base_dir: str, out_root: str | None = None
 
 
 def train_and_evaluate(spark: SparkSession, base_dir: str, unlabelled: str = "fail") -> DataFrame:
-    """Fit on the training split and judge both models on the held-out rows; one summary row.
+    """Fit on the training split and measure both models on the held-out rows; one summary row.
 
     ``unlabelled="fail"`` stops with the list of sessions lacking a label;
     ``"exclude"`` leaves those sessions out of the evaluation instead.

@@ -61,8 +61,21 @@ def quarantine(raw: DataFrame) -> DataFrame:
     return raw.filter(~has_keys()).withColumn("quarantine_reason", reason)
 
 
-def read_clean_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    return clean_log(read_table(spark, base_dir, "access_events"))
+def read_clean_log(spark: SparkSession, base_dir: str, where: Column | None = None,
+                   sessions: DataFrame | None = None) -> DataFrame:
+    """The clean log, optionally restricted before the session dedup.
+
+    ``where`` is a row predicate and ``sessions`` a table of ``session_id`` to
+    keep.  Copies of a session are identical, so restricting first gives the
+    same rows; it lets a predicate reach the Parquet scan and keeps a lookup
+    from shuffling the whole log.
+    """
+    raw = read_table(spark, base_dir, "access_events")
+    if where is not None:
+        raw = raw.filter(where)
+    if sessions is not None:
+        raw = raw.join(sessions.select("session_id").distinct(), "session_id", "left_semi")
+    return clean_log(raw)
 
 
 def unique_labels(labels: DataFrame) -> DataFrame:
