@@ -254,3 +254,24 @@ def hybrid_flag(log: DataFrame, alerts: DataFrame, rule_hits: DataFrame, outlier
     source = F.when(F.col("_o"), F.lit(vocab.FLAG_STATISTICAL)).otherwise(F.lit(vocab.FLAG_RULE))
     return rows.select("session_id", "entity_id", F.coalesce("_risk", F.lit(0.0)).alias("risk_score"),
                        source.alias("flag_source"))
+
+
+def alert_reason_factors(alerts: DataFrame) -> DataFrame:
+    """Each stored alert's reason as one row per explanation factor, for review and search.
+
+    ``explanation`` is ``deviation`` (distance from normal) or ``attribution``
+    (Shapley contribution to the predicted type); ``value`` is the magnitude or
+    the contribution, and ``direction`` is set for attributions only.  Missing
+    or unparsable reasons give no rows.
+    """
+    r = F.from_json(F.col("reason"), schemas.REASON)
+    rows = alerts.select("session_id", r.alias("r"))
+    dev = rows.select("session_id", F.posexplode("r.top_factors").alias("_i", "f")).select(
+        "session_id", F.lit("deviation").alias("explanation"), (F.col("_i") + 1).cast("int").alias("factor_rank"),
+        F.col("f.feature").alias("feature"), F.col("f.deviation_magnitude").alias("value"),
+        F.lit(None).cast("string").alias("direction"))
+    att = rows.select("session_id", F.posexplode("r.classification.top_factors").alias("_i", "f")).select(
+        "session_id", F.lit("attribution").alias("explanation"), (F.col("_i") + 1).cast("int").alias("factor_rank"),
+        F.col("f.feature").alias("feature"), F.col("f.shap_contribution").alias("value"),
+        F.col("f.direction").alias("direction"))
+    return dev.unionByName(att)

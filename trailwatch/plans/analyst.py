@@ -144,6 +144,11 @@ def get_alert(spark: SparkSession, base_dir: str, session_id: str | None = None)
     return an.get_alert(details, session_id)
 
 
+def alert_reason_factors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every stored alert's explanation factors, one row each."""
+    return an.alert_reason_factors(_alerts(spark, base_dir))
+
+
 def risk_band(spark: SparkSession, base_dir: str) -> DataFrame:
     """Severity band of every stored alert."""
     return an.alert_risk_bands(_alerts(spark, base_dir))
