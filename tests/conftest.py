@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 import duckdb
 import pytest
 
-from trailwatch.session import build_session
+from trailwatch.session import build_session, checkpoint_root
 
 TABLES = ("access_events", "session_labels", "entity_profiles", "profile_updates",
           "injection_requests", "detector_alerts", "resource_catalog")
@@ -28,8 +27,8 @@ def sf_dir(data_root) -> str:
 def spark():
     session = build_session("local[8]", conf={"spark.sql.shuffle.partitions": "8"})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="trailwatch-test-"))
+    # Uses spark.checkpoint.dir when the environment sets it, else a private local folder.
+    checkpoint_root(session)
     yield session
 
 

@@ -28,19 +28,23 @@ def build_session(master: str | None = None, app_name: str = "trailwatch",
     return builder.getOrCreate()
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``, also set as the checkpoint folder.
 
-    On a cluster the setting must name shared storage.  Only a local-mode session
-    without the setting gets a private folder, created here.
+    On a cluster the setting must name shared storage.  Only a local-mode
+    session without the setting gets a private folder, made once per application
+    (the setting itself cannot change on a running session).
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         master = spark.sparkContext.master
         if not master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        root = tempfile.mkdtemp(prefix="trailwatch-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        app = spark.sparkContext.applicationId
+        root = _LOCAL_ROOTS.setdefault(app, tempfile.mkdtemp(prefix="trailwatch-ckpt-"))
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
