@@ -25,5 +25,5 @@ def test_entity_lookup_filter_reaches_the_scan(spark, sf_dir):
 
 def test_session_lookup_prunes_columns(spark, sf_dir):
     plan = physical_plan(analyst.history_with_alerts(spark, sf_dir))
-    scan = [line for line in plan.splitlines() if "FileScan parquet" in line and "access_events" in line]
+    scan = [line for line in plan.splitlines() if "FileScan parquet" in line and "session_id" in line]
     assert scan and all("command_sequence" not in line for line in scan)

@@ -8,7 +8,6 @@ session's checkpoint folder.  Jobs in the same application reuse that run.
 
 from __future__ import annotations
 
-import hashlib
 import os
 import uuid
 from dataclasses import dataclass, field
@@ -26,19 +25,10 @@ from trailwatch.operators import labels as lb
 from trailwatch.operators import storage
 from trailwatch.operators.alerts import build_alerts as _build_alerts
 from trailwatch.operators.ranking import exact_quantile
-from trailwatch.session import checkpoint_root
+from trailwatch.session import work_root
 from trailwatch.sources.tables import read_clean_log, read_labels, read_table
 
 
-def _digest(base_dir: str) -> str:
-    return hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:16]
-
-
-def work_root(spark: SparkSession, base_dir: str) -> str:
-    """Where derived tables and models of one input folder are kept, under the checkpoint folder."""
-    return f"{checkpoint_root(spark)}/trailwatch/{_digest(base_dir)}"
-
-
 def feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """The stored feature table of the clean log, rebuilt only when stale."""
     return storage.build_feature_table(spark, read_clean_log(spark, base_dir), f"{work_root(spark, base_dir)}/features")

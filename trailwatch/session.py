@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
 import tempfile
 import uuid
 
@@ -52,3 +54,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the checkpoint root for one written table."""
     return f"{checkpoint_root(spark)}/trailwatch/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def work_root(spark: SparkSession, base_dir: str) -> str:
+    """Where derived tables and models of one input folder are kept, under the checkpoint folder."""
+    digest = hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/trailwatch/{digest}"

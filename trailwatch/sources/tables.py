@@ -62,20 +62,60 @@ def quarantine(raw: DataFrame) -> DataFrame:
 
 
 def read_clean_log(spark: SparkSession, base_dir: str, where: Column | None = None,
-                   sessions: DataFrame | None = None) -> DataFrame:
-    """The clean log, optionally restricted before the session dedup.
-
-    ``where`` is a row predicate and ``sessions`` a table of ``session_id`` to
-    keep.  Copies of a session are identical, so restricting first gives the
-    same rows; it lets a predicate reach the Parquet scan and keeps a lookup
-    from shuffling the whole log.
+                   sessions: DataFrame | None = None, stored: bool = True) -> DataFrame:
+    """The clean log, optionally restricted to rows matching ``where`` or sessions in ``sessions``.
+
+    By default the deduplicated log is kept as a stored table per version of the
+    input (see :func:`stored_clean_log`), so the session dedup shuffle runs once
+    per input rather than once per job, and restrictions reach its Parquet scan.
+    With ``stored=False`` the raw rows are restricted first and then deduplicated;
+    copies of a session are identical, so both give the same rows.
     """
-    raw = read_table(spark, base_dir, "access_events")
-    if where is not None:
-        raw = raw.filter(where)
+    if stored:
+        log = stored_clean_log(spark, base_dir)
+        if where is not None:
+            log = log.filter(where)
+    else:
+        log = read_table(spark, base_dir, "access_events")
+        if where is not None:
+            log = log.filter(where)
     if sessions is not None:
-        raw = raw.join(sessions.select("session_id").distinct(), "session_id", "left_semi")
-    return clean_log(raw)
+        log = log.join(sessions.select("session_id").distinct(), "session_id", "left_semi")
+    return log if stored else clean_log(log)
+
+
+def source_fingerprint(spark: SparkSession, path: str) -> str:
+    """A digest of the files under ``path``: names, sizes and modification times."""
+    import hashlib
+
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    it = fs.listFiles(p, True)
+    entries = []
+    while it.hasNext():
+        st = it.next()
+        entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(entries)).encode()).hexdigest()
+
+
+def stored_clean_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The clean log of ``base_dir``, written once per version of its access log and then reused.
+
+    Each build is a new snapshot tagged with a fingerprint of the input files;
+    a snapshot is reused only while the fingerprint matches.
+    """
+    from trailwatch.session import work_root
+    from trailwatch.sources import snapshots as snap
+
+    root = f"{work_root(spark, base_dir)}/clean_log"
+    tag = source_fingerprint(spark, table_path(base_dir, "access_events"))
+    for path in reversed(snap.snapshots(spark, root)):
+        if path.endswith(f"-{tag[:16]}"):
+            return spark.read.schema(schemas.ACCESS_LOG).parquet(path)
+    path = f"{snap.new_snapshot_path(root)}-{tag[:16]}"
+    clean_log(read_table(spark, base_dir, "access_events")).write.mode("errorifexists").parquet(path)
+    return spark.read.schema(schemas.ACCESS_LOG).parquet(path)
 
 
 def unique_labels(labels: DataFrame) -> DataFrame:
