@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from trailwatch.operators import features as fx
 from trailwatch.operators.ranking import global_row_number
+from trailwatch.session import checkpoint_root
 from trailwatch.sources.tables import read_clean_log
 
 
@@ -119,6 +120,9 @@ def new_device_travel(spark: SparkSession, base_dir: str) -> DataFrame:
         hits.join(log.select("session_id", "timestamp", "source_ip", "device_fingerprint"), "session_id")
         .join(travel, "session_id")
     )
+    # The hits are few but costly to derive; the ranking reads them three times, so store them once.
+    checkpoint_root(spark)
+    rows = rows.checkpoint()
     # Ranked range by range on the speed (NULL speeds last), so no task holds every hit.
     order = [F.col("implied_speed_kmh").desc_nulls_last(), F.col("session_id").asc()]
     range_value = F.coalesce(-F.col("implied_speed_kmh"), F.lit(float("inf")))
