@@ -278,13 +278,13 @@ def numbered_profiles(profiles: DataFrame) -> DataFrame:
     return ranked.withColumn("victim_index", F.col("_rn") - 1).drop("_rn", "_h")
 
 
-def credential_stuffing(ep: DataFrame, profiles: DataFrame, cities: DataFrame, n_profiles: int,
+def credential_stuffing(ep: DataFrame, victims: DataFrame, cities: DataFrame, n_profiles: int,
                         seed: int = DEFAULT_SEED) -> DataFrame:
     """20-80 distinct victims (at most all profiles) from 1-3 addresses over 300-1,800 s; 5% succeed.
 
     Victims are the first indices of a seeded affine permutation modulo a prime
-    at least the profile count, joined to the numbered profiles: no episode is
-    paired with every profile.
+    at least the profile count, joined to the numbered profiles (``victims``,
+    see :func:`numbered_profiles`): no episode is paired with every profile.
     """
     n_profiles = max(int(n_profiles), 1)
     e = F.col("episode_id")
@@ -301,7 +301,6 @@ def credential_stuffing(ep: DataFrame, profiles: DataFrame, cities: DataFrame, n
     # Per episode at most min(p, 8n + 64) candidates: a bounded window.
     cand = cand.withColumn("step", F.row_number().over(Window.partitionBy("episode_id").orderBy("_i")) - 1) \
         .filter(F.col("step") < F.col("_n"))
-    victims = numbered_profiles(profiles.select("entity_id", *schemas.PROFILE_COLUMNS))
     rows = cand.join(victims, "victim_index", "inner")
     rows = attach_one_row(rows, cities)
     window = between(300, 1800, u(seed, e, "window")) * SECOND
@@ -424,13 +423,25 @@ class InjectionInputs:
         self.catalog = catalog_lists(catalog)
         self.facts = log_facts(log)
         self._n_profiles: int | None = None
+        self._numbered: DataFrame | None = None
 
     @property
     def n_profiles(self) -> int:
         if self._n_profiles is None:
-            self._n_profiles = int(self.profiles.count())
+            self._n_profiles = int(self.numbered.count())
         return self._n_profiles
 
+    @property
+    def numbered(self) -> DataFrame:
+        """Profiles numbered 0..P-1, stored once since several patterns join to them."""
+        if self._numbered is None:
+            from trailwatch.session import checkpoint_root
+
+            checkpoint_root(self.profiles.sparkSession)
+            self._numbered = numbered_profiles(
+                self.profiles.select("entity_id", *schemas.PROFILE_COLUMNS)).checkpoint()
+        return self._numbered
+
 
 def expand(pattern: str, episodes: DataFrame, inputs: InjectionInputs, seed: int = DEFAULT_SEED) -> DataFrame:
     """Rows of one pattern for episodes already joined to their target's profile."""
@@ -440,7 +451,7 @@ def expand(pattern: str, episodes: DataFrame, inputs: InjectionInputs, seed: int
     if pattern == "impossible_travel":
         return impossible_travel(ep, inputs.cities, seed)
     if pattern == "credential_stuffing":
-        return credential_stuffing(ep, inputs.profiles, inputs.cities, inputs.n_profiles, seed)
+        return credential_stuffing(ep, inputs.numbered, inputs.cities, inputs.n_profiles, seed)
     if pattern == "lateral_movement":
         return lateral_movement(ep, inputs.catalog, seed)
     if pattern == "device_spoofing":

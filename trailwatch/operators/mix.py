@@ -36,8 +36,7 @@ def candidate_episodes(spark: SparkSession, inputs: inj.InjectionInputs, count:
     eps = spark.range(count).select(F.col("id").alias("episode_id"))
     eps = eps.withColumn("pattern", _weighted_pattern(inj.u(seed, e, "pattern")))
     eps = eps.withColumn("victim_index", F.floor(inj.u(seed, e, "victim") * inputs.n_profiles).cast("long"))
-    victims = inj.numbered_profiles(inputs.profiles.select("entity_id", *schemas.PROFILE_COLUMNS))
-    eps = eps.join(victims, "victim_index", "inner").drop("victim_index")
+    eps = eps.join(inputs.numbered, "victim_index", "inner").drop("victim_index")
     eps = attach_one_row(eps, inputs.facts)
     span = F.least(F.coalesce(F.create_map(*[x for k, v in vocab.PATTERN_SPAN_DAYS.items()
                                              for x in (F.lit(k), F.lit(v))])[F.col("pattern")], F.lit(1)),
