@@ -275,3 +275,23 @@ def alert_reason_factors(alerts: DataFrame) -> DataFrame:
         F.col("f.feature").alias("feature"), F.col("f.shap_contribution").alias("value"),
         F.col("f.direction").alias("direction"))
     return dev.unionByName(att)
+
+
+def entity_alert_summary(alerts: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Per entity with stored alerts: how many, how many high-risk, highest and mean risk, and the
+    most frequent predicted type (ties alphabetical), with the profile's entity type.
+
+    Two partial aggregations (per entity and type, then per entity), so a busy
+    entity is combined map-side.
+    """
+    per_type = (alerts.filter(F.col("predicted_type").isNotNull())
+                .groupBy("entity_id", "predicted_type").agg(F.count(F.lit(1)).alias("_c"))
+                .groupBy("entity_id")
+                .agg(F.min(F.struct((-F.col("_c")).alias("_n"), F.col("predicted_type")))["predicted_type"]
+                     .alias("top_type")))
+    per = alerts.groupBy("entity_id").agg(
+        F.count(F.lit(1)).alias("n_alerts"), F.count_if(F.col("risk_score") >= 80).alias("n_high"),
+        F.max("risk_score").alias("max_risk"), F.avg("risk_score").alias("mean_risk"))
+    types = profiles.select("entity_id", "entity_type")
+    return (per.join(per_type, "entity_id", "left").join(types, "entity_id", "left")
+            .select("entity_id", "entity_type", "n_alerts", "n_high", "max_risk", "mean_risk", "top_type"))

@@ -144,6 +144,11 @@ def get_alert(spark: SparkSession, base_dir: str, session_id: str | None = None)
     return an.get_alert(details, session_id)
 
 
+def entity_alert_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per entity with stored alerts: counts, risk and most frequent predicted type, for triage."""
+    return an.entity_alert_summary(_alerts(spark, base_dir), _profiles(spark, base_dir))
+
+
 def alert_reason_factors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every stored alert's explanation factors, one row each."""
     return an.alert_reason_factors(_alerts(spark, base_dir))
