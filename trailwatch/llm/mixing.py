@@ -14,6 +14,7 @@ from trailwatch.llm.tables import stored
 
 ADDED = ["mix_copy", "mix_block", "mix_order"]
 CELL_ROWS = 2_000
+BROADCAST_SOURCES = 50_000
 
 
 def mixture_at(totals: DataFrame, exponents: list[float]) -> DataFrame:
@@ -82,6 +83,8 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     part = F.col("power") * (tokens / (total or 1))
     plan = powers.select("mix_source", part.alias("mix_part"), F.ceil(F.round(part / F.col("held"), 9)).alias("mix_passes"),
                          F.ceil(F.col("rows") / cell_rows).alias("mix_cells"))
+    if sizes.count() <= BROADCAST_SOURCES:  # a large source then stays where it is read
+        plan = F.broadcast(plan)
 
     # The order of a pass is that of a hash.  Cells are equal ranges of it, so tokens can be summed cell by cell.
     draw = F.shiftrightunsigned(F.xxhash64(F.col(id_col), F.col("mix_copy"), F.lit(seed)), 12)
