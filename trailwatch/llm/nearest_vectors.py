@@ -23,7 +23,7 @@ from trailwatch.llm.tables import stored
 
 LIST_VECTORS, MAX_LISTS, SAMPLED_VECTORS = 2_000, 4_096, 20_000
 COPIES, COPY_RATIO, SEARCH_RATIO = 4, 1.15, 1.06
-BLOCK_VECTORS, BLOCK_QUERIES = 20_000, 10_000
+BLOCK_VECTORS, BLOCK_QUERIES = 4_000, 4_000
 
 
 @dataclass(frozen=True)
@@ -179,7 +179,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, id_col: s
         "vector_blocks > 0 and query_blocks > 0")
     own, other = (F.when(F.col("is_query"), a).otherwise(b) for a, b in (
         (F.col("query_blocks"), F.col("vector_blocks")), (F.col("vector_blocks"), F.col("query_blocks"))))
-    blocks = (placed.join(sizes, "list").withColumn("block", F.pmod(F.xxhash64("vec_id"), own).cast("int"))
+    blocks = (placed.join(F.broadcast(sizes), "list")  # a row per list, so max_lists at most
+             .withColumn("block", F.pmod(F.xxhash64("vec_id"), own).cast("int"))
               .withColumn("across", F.explode(F.sequence(F.lit(0), other - 1)))
               .withColumn("vector_block", F.when(F.col("is_query"), F.col("across")).otherwise(F.col("block")))
               .withColumn("query_block", F.when(F.col("is_query"), F.col("block")).otherwise(F.col("across"))))
