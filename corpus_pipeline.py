@@ -17,9 +17,17 @@ from trailwatch.llm.packing import pack_documents
 from trailwatch.llm.tables import stored, without_ids
 from trailwatch.llm.toxicity import toxicity_scorer
 
+#: Documents per batch handed to Python.  Texts are long, and Spark's default of 10,000 makes batches of many megabytes.
+BATCH_DOCUMENTS = 1_000
+
+
+def _small_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_DOCUMENTS)
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the classifier chain, fitted on the stored labels, does not find toxic."""
+    _small_batches(spark)
     toxicity = toxicity_scorer(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     return docs.where(toxicity(F.col("text"))["toxic"] < 0.5)
 
@@ -32,6 +40,7 @@ def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group that shares at least 80 % of its five-word shingles: the one with the smallest id."""
+    _small_batches(spark)
     dropped = stored(near_duplicate_classes(docs).where("not kept").select("doc_id"), "near-duplicates")
     return without_ids(docs, "doc_id", dropped)
 
@@ -43,6 +52,7 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The place of every document, or piece of it, in sequences of 2048 tokens."""
+    _small_batches(spark)
     return pack_documents(docs)
 
 

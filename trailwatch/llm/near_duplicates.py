@@ -49,9 +49,9 @@ def band_keys(signatures: np.ndarray, bands: int, rows: int) -> np.ndarray:
 
 def _signed(batches: Iterator[pa.RecordBatch], shingle_words: int, bands: int, rows: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = [t or b"" for t in batch.column(1).cast(pa.binary()).to_pylist()]
-        for at in range(0, len(texts), 500):
-            sets = shingle_sets(texts[at:at + 500], shingle_words)
+        for at in range(0, batch.num_rows, 250):
+            texts = batch.column(1).slice(at, 250).cast(pa.binary()).to_pylist()
+            sets = shingle_sets([t or b"" for t in texts], shingle_words)
             full = [i for i, s in enumerate(sets) if len(s)]
             keys, digests = [None] * len(sets), [None] * len(sets)
             if full:
@@ -62,7 +62,7 @@ def _signed(batches: Iterator[pa.RecordBatch], shingle_words: int, bands: int, r
                     digests[i] = np.array([len(s), s.sum(), (s * (s >> np.uint64(7) | np.uint64(1))).sum()],
                                           np.uint64).tobytes()
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(at, 500), pa.array([len(s) for s in sets], pa.int64()),
+                [batch.column(0).slice(at, 250), pa.array([len(s) for s in sets], pa.int64()),
                  pa.array(digests, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
                 ["doc_id", "n_shingles", "same_set", "bands"])
 

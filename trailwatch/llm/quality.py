@@ -80,9 +80,10 @@ def quality_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     """
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = statistics([t or b"" for t in batch.column(1).cast(pa.binary()).to_pylist()])
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(list(found), pa.list_(pa.float64()))],
-                                             ["doc_id", "statistics"])
+            for at in range(0, batch.num_rows, 250):
+                texts = batch.column(1).slice(at, 250).cast(pa.binary()).to_pylist()
+                found = pa.array(list(statistics([t or b"" for t in texts])), pa.list_(pa.float64()))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, 250), found], ["doc_id", "statistics"])
 
     rows = stored(docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(
         described, "doc_id long, statistics array<double>"), "text-statistics")

@@ -7,7 +7,7 @@ from functools import lru_cache
 
 import numpy as np
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 19
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -57,7 +57,7 @@ def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     gap = (raw == 32) | ((raw >= 9) & (raw <= 13))
     edges = np.flatnonzero(np.diff(gap, prepend=True))
     starts, ends = edges[::2], edges[1::2]
-    up, down = _chunk_powers(1 << max(21, int(len(raw)).bit_length()))
+    up, down = _chunk_powers(1 << max(20, int(len(raw)).bit_length()))
     sums = np.zeros(len(raw) + 1, np.uint64)
     np.cumsum(_byte_codes()[raw] * down[:len(raw)], out=sums[1:])
     words = _mixed((sums[ends] - sums[starts]) * up[starts])

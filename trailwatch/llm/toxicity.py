@@ -11,7 +11,6 @@ import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -99,15 +98,15 @@ def toxicity_scorer(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     counts = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
     vocabulary, chain = _fit_on(known, counts, terms) if len(counts) == 2 else ([], [])
 
-    @F.pandas_udf(", ".join(f"{c} double" for c in CATEGORIES))
-    def score(texts: pd.Series) -> pd.DataFrame:
+    @F.arrow_udf(", ".join(f"{c} double" for c in CATEGORIES))
+    def score(texts: pa.Array) -> pa.Array:
         index = {term: k for k, term in enumerate(vocabulary)}
-        x = np.zeros((len(texts), len(index)))
+        x = np.zeros((len(texts), len(index)), np.float32)
         for i, text in enumerate(texts):
-            for word in index.keys() & set(_WORD.findall((text or "").lower())):
+            for word in index.keys() & set(_WORD.findall((text.as_py() or "").lower())):
                 x[i, index[word]] = 1
         found = chain_probabilities(x, chain) if chain else np.zeros((len(x), len(CATEGORIES)))
-        return pd.DataFrame(found, columns=list(CATEGORIES))
+        return pa.StructArray.from_arrays(list(map(pa.array, np.ascontiguousarray(found.T))), list(CATEGORIES))
 
     return score
 
