@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from trailwatch.llm.tables import stored
 from trailwatch.llm.tokens import default_vocabulary, encoding, read_ranks
-from trailwatch.sources.snapshots import path_exists
+from trailwatch.sources.snapshots import new_snapshot_path
 
 KEYS = ["source", "lang", "tokenizer"]
 LEDGER = "doc_id long, source string, lang string, tokenizer string, documents long, tokens long"
@@ -44,7 +44,7 @@ def count_tokens(docs: DataFrame, vocabulary: str | None = None, id_col: str = "
 class TokenRollup:
     """Totals in a folder on shared storage, changed in batches.
 
-    Each batch is a folder of signed rows: +1 document and its tokens for an
+    Each batch has a folder of signed rows: +1 document and its tokens for an
     insert, -1 and the tokens once counted for a delete, and both for a revised
     text.  Totals are sums over batches, so batches may come in any order of
     sources, and nothing already counted is read again to add to it.  A batch is
@@ -54,19 +54,20 @@ class TokenRollup:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder.rstrip("/")
 
-    def _path(self, batch: str) -> str:
-        if not re.fullmatch(r"[A-Za-z0-9._-]+", batch):
-            raise ValueError("a batch is named by letters, digits, dots, dashes and underscores")
-        return f"{self.folder}/batch={batch}"
+    def _complete(self, batch: str = "*") -> list[str]:
+        """Folders of complete attempts; one that broke off has no success marker and is never read."""
+        jvm = self.spark.sparkContext._jvm
+        pattern = jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{batch}/*/_SUCCESS")
+        found = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+        return sorted(f.getPath().getParent().toString() for f in found or [])
 
     def committed(self, batch: str) -> bool:
-        return path_exists(self.spark, f"{self._path(batch)}/_SUCCESS")
+        return bool(self._complete(batch))
 
     def ledger(self) -> DataFrame:
         """All signed rows so far."""
-        if not path_exists(self.spark, self.folder):
-            return self.spark.createDataFrame([], LEDGER)
-        return self.spark.read.schema(LEDGER).parquet(self.folder)
+        paths = self._complete()
+        return self.spark.read.schema(LEDGER).parquet(*paths) if paths else self.spark.createDataFrame([], LEDGER)
 
     def commit(self, batch: str, upserts: DataFrame | None = None, deletes: DataFrame | None = None) -> bool:
         """Apply a batch; False when it was committed before.
@@ -76,6 +77,8 @@ class TokenRollup:
         A known document's old counts are withdrawn under their old source and language.  Rows without an id only add.
         An id that an upsert repeats counts once, with its largest row.
         """
+        if not re.fullmatch(r"[A-Za-z0-9_-]+", batch):
+            raise ValueError("a batch is named by letters, digits, dashes and underscores")
         if self.committed(batch):
             return False
         rows = self.spark.createDataFrame([], LEDGER)
@@ -92,7 +95,7 @@ class TokenRollup:
         if deletes is not None:
             changed.append(deletes.select(F.col("doc_id").cast("long").alias("doc_id"),
                                           F.lit(None).cast("string").alias("tokenizer")))
-        if changed and path_exists(self.spark, self.folder):
+        if changed and self._complete():
             touched = changed[0] if len(changed) == 1 else changed[0].union(changed[1])
             touched = touched.where("doc_id is not null").distinct().select(
                 F.col("doc_id").alias("touched_id"), F.col("tokenizer").alias("touched_tokenizer"))
@@ -102,8 +105,7 @@ class TokenRollup:
                 F.col("touched_tokenizer").isNull() | (F.col("tokenizer") == F.col("touched_tokenizer"))), "left_semi")
             rows = rows.unionByName(old.select("doc_id", *KEYS, (-F.col("documents")).alias("documents"),
                                                (-F.col("tokens")).alias("tokens")))
-        # Files of an attempt that broke off are replaced with those of this one.
-        rows.write.mode("overwrite").parquet(self._path(batch))
+        rows.write.parquet(new_snapshot_path(f"{self.folder}/{batch}"))
         return True
 
     def totals(self) -> DataFrame:
