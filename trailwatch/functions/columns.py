@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -64,12 +62,3 @@ def recommended_action(predicted_type: Column) -> Column:
     for k, v in vocab.RECOMMENDED_ACTIONS.items():
         pairs += [F.lit(k), F.lit(v)]
     return F.coalesce(F.try_element_at(F.create_map(*pairs), predicted_type), F.lit(vocab.DEFAULT_ACTION))
-
-
-def round_half_up(col: Column, digits: int) -> Column:
-    """Round half away from zero (Spark's ``round``)."""
-    return F.round(col, digits)
-
-
-def ln_cap(cap: float) -> float:
-    return math.log1p(cap)

@@ -86,10 +86,7 @@ def roc_curve(pop: DataFrame) -> DataFrame:
     body = pts.select(F.col("score").cast("double").alias("threshold"),
                       F.when(N > 0, F.col("cum_neg") / N).alias("fpr"),
                       F.when(P > 0, F.col("cum_pos") / P).alias("tpr"))
-    totals = pop.agg(F.sum("truth").alias("P"), F.sum(1 - F.col("truth")).alias("N"))
-    head = totals.select(F.lit(float("inf")).alias("threshold"),
-                         F.when(F.col("N") > 0, F.lit(0.0)).alias("fpr"),
-                         F.when(F.col("P") > 0, F.lit(0.0)).alias("tpr"))
+    head = pop.sparkSession.createDataFrame([(float("inf"), 0.0, 0.0)], "threshold double, fpr double, tpr double")
     return head.unionByName(body)
 
 
@@ -115,7 +112,7 @@ def pr_curve(pop: DataFrame) -> DataFrame:
 def average_precision(pop: DataFrame) -> DataFrame:
     """Sum over thresholds of the recall step times the precision, no interpolation."""
     pts = score_points(pop)
-    term = (F.col("pos") / F.col("total_pos")) * (F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg")))
+    term = F.try_divide("pos", "total_pos") * (F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg")))
     agg = pts.agg(F.sum(term).alias("_s"), F.max("total_pos").alias("_p"), F.max("total_neg").alias("_n"))
     return agg.select(F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_s")).alias("pr_auc"))
 

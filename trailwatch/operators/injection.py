@@ -188,9 +188,9 @@ def _steps(df: DataFrame, n: Column) -> DataFrame:
 def _new_device(seed: int, key: Column, known: Column, purpose: str) -> Column:
     """A device whose fingerprint is not among ``known`` fingerprints."""
     def cand(i: int) -> Column:
-        return F.struct(pick(F.array(*[F.lit(o) for o in vocab.DEVICE_OS_CHOICES]), u(seed, key, purpose, "os", i))
+        return F.struct(pick(F.col("log_systems"), u(seed, key, purpose, "os", i))
                         .alias("os"), new_mac(seed, key, f"{purpose}-{i}").alias("mac"),
-                        pick(F.array(*[F.lit(p) for p in vocab.PROTOCOL_CHOICES]), u(seed, key, purpose, "pr", i))
+                        pick(F.col("log_protocols"), u(seed, key, purpose, "pr", i))
                         .alias("protocol"))
     c0, c1 = cand(0), cand(1)
     seen = F.array_contains(known, fingerprint(c0["os"], c0["mac"], c0["protocol"]))
@@ -292,7 +292,7 @@ def credential_stuffing(ep: DataFrame, victims: DataFrame, cities: DataFrame, n_
     n = F.least(int_between(20, 80, u(seed, e, "n")), F.lit(n_profiles))
     a = F.lit(1) + F.floor(u(seed, e, "a") * (p - 1)).cast("long")
     b = F.floor(u(seed, e, "b") * p).cast("long")
-    cand = ep.select("episode_id", "anchor_ts", n.alias("_n"), a.alias("_a"), b.alias("_b"))
+    cand = ep.select("episode_id", "anchor_ts", "log_systems", "log_protocols", n.alias("_n"), a.alias("_a"), b.alias("_b"))
     cand = cand.withColumn("_i", F.explode(F.sequence(F.lit(0), F.least(F.lit(p), F.col("_n") * 8 + 64) - 1)))
     cand = cand.withColumn("victim_index", F.pmod(F.col("_a") * F.col("_i") + F.col("_b"), F.lit(p))) \
         .filter(F.col("victim_index") < n_profiles)
@@ -345,12 +345,12 @@ def device_spoofing(ep: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     e = F.col("episode_id")
     rows = _steps(ep.filter(F.size(profile_devices(F.col("device_fingerprints"))) > 0), F.lit(1))
     first_os = F.element_at(F.col("device_fingerprints"), 1)["os"]
-    oses = F.array_remove(F.array(*[F.lit(o) for o in vocab.DEVICE_OS_CHOICES]), F.coalesce(first_os, F.lit("")))
+    oses = F.array_remove(F.col("log_systems"), F.coalesce(first_os, F.lit("")))
     macs = F.transform(F.col("device_fingerprints"), lambda d: d["mac"])
     mac0, mac1 = new_mac(seed, e, "spoof-0"), new_mac(seed, e, "spoof-1")
     dev = F.struct(pick(oses, u(seed, e, "os")).alias("os"),
                    F.when(F.array_contains(macs, mac0), mac1).otherwise(mac0).alias("mac"),
-                   pick(F.array(*[F.lit(p) for p in vocab.PROTOCOL_CHOICES]), u(seed, e, "proto")).alias("protocol"))
+                   pick(F.col("log_protocols"), u(seed, e, "proto")).alias("protocol"))
     return _rows(rows, seed, "device_spoofing", {
         "timestamp": F.col("anchor_ts"),
         **_location(pick(F.col("home_locations"), u(seed, e, "home"))),
@@ -413,6 +413,18 @@ def insider_drift(ep: DataFrame, catalog: DataFrame, facts: DataFrame, seed: int
 # ---------------------------------------------------------------------------
 # Episodes
 
+def log_devices(log: DataFrame, most: int = 20) -> DataFrame:
+    """One row: the most frequent operating systems and protocols of the log, for devices that injected events show."""
+    def frequent(column: str) -> DataFrame:
+        top = log.filter(F.col(column).isNotNull()).groupBy(column).count().orderBy(F.desc("count"), column).limit(most)
+        return top.agg(F.array_sort(F.collect_list(column)).alias("found"))
+
+    systems = frequent("device_os").select(F.array_union("found", F.array(F.lit("unknown"))).alias("log_systems"))
+    protocols = frequent("protocol").select(F.when(F.size("found") > 0, F.col("found")).otherwise(
+        F.array(F.lit("unknown"))).alias("log_protocols"))
+    return systems.crossJoin(protocols)
+
+
 class InjectionInputs:
     """The small tables every pattern draws from, built once from the log, profiles and catalog."""
 
@@ -422,6 +434,7 @@ class InjectionInputs:
         self.cities = log_cities(log)
         self.catalog = catalog_lists(catalog)
         self.facts = log_facts(log)
+        self.devices = log_devices(log)
         self._n_profiles: int | None = None
         self._numbered: DataFrame | None = None
 
@@ -445,7 +458,7 @@ class InjectionInputs:
 
 def expand(pattern: str, episodes: DataFrame, inputs: InjectionInputs, seed: int = DEFAULT_SEED) -> DataFrame:
     """Rows of one pattern for episodes already joined to their target's profile."""
-    ep = episodes.filter(F.col("pattern") == F.lit(pattern))
+    ep = episodes.filter(F.col("pattern") == F.lit(pattern)).crossJoin(F.broadcast(inputs.devices))
     if pattern == "brute_force":
         return brute_force(ep, seed)
     if pattern == "impossible_travel":

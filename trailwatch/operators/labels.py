@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,7 +52,7 @@ def split_cutoff(log: DataFrame, fraction: float = 0.7) -> DataFrame:
         raise ValueError("fraction must lie strictly between 0 and 1")
     per = log.groupBy("timestamp").agg(F.count(F.lit(1)).alias("_c"))
     run = global_running_sums(per, [F.col("timestamp").asc()], epoch_micros("timestamp"), {"c": F.col("_c")})
-    pos = F.floor(F.col("total_c").cast("double") * F.lit(fraction)).cast("long")
+    pos = F.floor(F.col("total_c") * F.lit(Decimal(str(fraction)))).cast("long")
     # The cutoff timestamp holds position pos: rows before it number at most pos, with it more than pos.
     hit = run.filter((F.col("cum_c") - F.col("_c") <= pos) & (F.col("cum_c") > pos))
     return hit.select(F.col("timestamp").alias("cutoff"))

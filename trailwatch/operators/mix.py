@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailwatch import schemas, vocab
+from trailwatch.functions.columns import epoch_micros
 from trailwatch.operators import injection as inj
 from trailwatch.operators.evaluation import attach_one_row
 from trailwatch.operators.ranking import global_running_sums
@@ -38,13 +39,12 @@ def candidate_episodes(spark: SparkSession, inputs: inj.InjectionInputs, count:
     eps = eps.withColumn("victim_index", F.floor(inj.u(seed, e, "victim") * inputs.n_profiles).cast("long"))
     eps = eps.join(inputs.numbered, "victim_index", "inner").drop("victim_index")
     eps = attach_one_row(eps, inputs.facts)
-    span = F.least(F.coalesce(F.create_map(*[x for k, v in vocab.PATTERN_SPAN_DAYS.items()
-                                             for x in (F.lit(k), F.lit(v))])[F.col("pattern")], F.lit(1)),
-                   F.col("log_days"))
-    slack_days = F.greatest(F.col("log_days") - span, F.lit(0))
-    offset = (inj.u(seed, e, "day") * slack_days * inj.DAY + inj.u(seed, e, "hour") * 23.9 * inj.HOUR)
-    day0 = F.date_trunc("day", F.col("log_start")).cast("timestamp_ntz")
-    return eps.withColumn("anchor_ts", inj.shift(day0, F.floor(offset))).drop("log_start", "log_end", "log_days")
+    # Episodes of daily accesses take up to the whole log, so they begin in its first quarter; others take hours.
+    lasts_days = F.col("pattern").isin("low_and_slow_exfiltration", "insider_drift")
+    length = epoch_micros("log_end") - epoch_micros("log_start")
+    room = F.when(lasts_days, length / 4).otherwise(F.greatest(length - 6 * inj.HOUR, length / 2))
+    return eps.withColumn("anchor_ts", inj.shift(F.col("log_start"), F.floor(inj.u(seed, e, "anchor") * room))).drop(
+        "log_start", "log_end", "log_days")
 
 
 def inject_attack_mix(spark: SparkSession, inputs: inj.InjectionInputs, rate: float = 0.02,
@@ -79,8 +79,10 @@ def inject_attack_mix(spark: SparkSession, inputs: inj.InjectionInputs, rate: fl
         run = global_running_sums(sizes, [F.col("episode_id").asc()], F.col("episode_id"), {"c": F.col("size")})
         kept = run.filter(F.col("cum_c") - F.col("size") < target).select("episode_id", "total_c")
         total = run.agg(F.max("total_c")).first()[0] or 0
-        if total >= target or count > 64 * (target + 64):
+        if total >= target:
             break
+        if count > 64 * (target + 64):
+            raise ValueError(f"the profiles allow only {total} attack events of the {target} asked for")
         count *= 2
     rows = rows.join(kept.select("episode_id"), "episode_id", "left_semi")
     rows = attach_one_row(rows, inputs.facts).withColumn(
