@@ -10,8 +10,9 @@ with small per-bucket aggregates:
   trailing-window sum whose frame holds every earlier row at most ``window``
   older, ties included, the row itself excluded.
 * :func:`neighbours` gives the previous and/or next row of the same key.
+* :func:`overtaken` marks rows that a newer row of the same key came before.
 
-Both are exact for any bucket size; the bucket only sets the task grain.
+All are exact for any bucket size; the bucket only sets the task grain.
 """
 
 from __future__ import annotations
@@ -90,12 +91,12 @@ def trailing_sums(
                  *[(F.sum(f"_v_{n}").over(w_run) - F.col(f"_self_{n}")).alias(f"_run_{n}") for n in names])
     u = u.filter(F.col("_kind") == 1)
 
-    # Earlier buckets: sum(before) over buckets < b minus sum(expired) over buckets < b - m - 1,
-    # from one row per (key, bucket): at most the number of rows, usually far fewer.
+    # Earlier buckets: sum(before) over buckets < b minus sum(expired) over buckets that lie before
+    # all those whose rows were shifted into b, from one row per (key, bucket): at most the number of rows, usually far fewer.
     totals = base.groupBy(*keys, "_bk").agg(*[F.sum(f"_b_{n}").alias(f"_tb_{n}") for n in names],
                                             *[F.sum(f"_e_{n}").alias(f"_te_{n}") for n in names])
     w_before = Window.partitionBy(*keys).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
-    w_recent = Window.partitionBy(*keys).orderBy("_bk").rangeBetween(-(m + 1), -1)
+    w_recent = Window.partitionBy(*keys).orderBy("_bk").rangeBetween(-max(targets), -1)
     offsets = totals.select(
         *keys, "_bk",
         *[(F.coalesce(F.sum(F.col(f"_tb_{n}") - F.col(f"_te_{n}")).over(w_before), F.lit(0))
@@ -150,6 +151,25 @@ def neighbours(
     return d.select(id_col, *out_cols)
 
 
+def overtaken(df: DataFrame, keys: Sequence[str], time_col: str, arrival_col: str, flag_name: str,
+              bucket_micros: int = DEFAULT_BUCKET_MICROS) -> DataFrame:
+    """``df`` with ``flag_name``: whether a row of the same key with a later time has a smaller ``arrival_col``.
+
+    The smallest arrival among later times is taken within ``(key, time
+    bucket)`` and from one row per later bucket.
+    """
+    keys = list(keys)
+    d = df.withColumn("_bk", _bucket(F.col(time_col), bucket_micros))
+    later_buckets = Window.partitionBy(*keys).orderBy(F.desc("_bk")).rowsBetween(Window.unboundedPreceding, -1)
+    edges = d.groupBy(*keys, "_bk").agg(F.min(arrival_col).alias("_first")).select(
+        *keys, "_bk", F.min("_first").over(later_buckets).alias("_later"))
+    later_rows = (Window.partitionBy(*keys, "_bk").orderBy(F.desc(time_col))
+                  .rangeBetween(Window.unboundedPreceding, -1))
+    d = d.withColumn("_within", F.min(arrival_col).over(later_rows)).join(edges, [*keys, "_bk"])
+    ahead = F.least("_within", "_later") < F.col(arrival_col)
+    return d.withColumn(flag_name, F.coalesce(ahead, F.lit(False))).drop("_bk", "_within", "_later")
+
+
 def first_occurrence(df: DataFrame, keys: Sequence[str], time_col: str, id_col: str,
                      flag_name: str) -> DataFrame:
     """``id_col`` plus ``flag_name`` = 1 on the first row of each key group, else absent.

@@ -12,7 +12,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 PREFIX = "snapshot-"
 
@@ -23,13 +23,16 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def snapshots(spark: SparkSession, root: str) -> list[str]:
-    """Complete snapshots under ``root`` (those with a ``_SUCCESS`` marker), oldest first."""
+def snapshots(spark: SparkSession, root: str, prefix: str = PREFIX) -> list[str]:
+    """Complete snapshots under ``root`` (those with a ``_SUCCESS`` marker), oldest first.
+
+    ``prefix`` leaves out folders of other names before their markers are looked up.
+    """
     fs, p = _fs(spark, root)
     if not fs.exists(p):
         return []
     names = sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()
-                   and s.getPath().getName().startswith(PREFIX))
+                   and s.getPath().getName().startswith(prefix))
     out = []
     for n in names:
         marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{n}/_SUCCESS")
@@ -50,3 +53,33 @@ def new_snapshot_path(root: str) -> str:
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
+
+
+def batch_prefix(batch_id: int) -> str:
+    """How the snapshots of one micro-batch are named; the names sort by batch."""
+    return f"{PREFIX}{batch_id:012d}"
+
+
+def store_batch(frame: DataFrame, root: str, batch_id: int) -> tuple[str, bool]:
+    """The snapshot that holds ``frame`` for a micro-batch, and whether this call wrote it.
+
+    A batch that is replayed after a stop finds what it completed before and writes only the rest.
+    """
+    done = snapshots(frame.sparkSession, root, batch_prefix(batch_id))
+    if done:
+        return done[0], False
+    path = f"{root.rstrip('/')}/{batch_prefix(batch_id)}-{uuid.uuid4().hex[:8]}"
+    frame.write.mode("errorifexists").parquet(path)
+    return path, True
+
+
+def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """All that micro-batches stored under ``root``, as the columns of ``schema``."""
+    paths = snapshots(spark, root)
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a snapshot that the calling run has written itself."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
