@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 
 from trailwatch import vocab
 from trailwatch.operators.ranking import global_running_sums
-from trailwatch.session import checkpoint_root
 
 PRECISION_BUDGETS = ("0.01", "0.02", "0.05")
 CURVE_BUDGETS = tuple(f"{i / 1000:.3f}" for i in range(1, 11)) + tuple(f"{i / 100:.2f}" for i in range(2, 21))
@@ -67,17 +66,10 @@ def detection_metrics(pop: DataFrame) -> DataFrame:
 
 
 def score_points(pop: DataFrame) -> DataFrame:
-    """One row per distinct score, descending: counts at the score and running counts at or above it.
-
-    The per-score table (one row per distinct score) is stored once, since the
-    range-by-range running sums read it three times.
-    """
+    """One row per distinct score, descending: counts at the score and running counts at or above it."""
     per = pop.groupBy("score").agg(F.sum("truth").cast("long").alias("pos"),
                                    F.sum(1 - F.col("truth")).cast("long").alias("neg"))
-    checkpoint_root(pop.sparkSession)
-    per = per.checkpoint()
-    return global_running_sums(per, [F.col("score").desc()], -F.col("score"),
-                               {"pos": F.col("pos"), "neg": F.col("neg")})
+    return global_running_sums(per, [F.col("score").desc()], {"pos": F.col("pos"), "neg": F.col("neg")})
 
 
 def roc_curve(pop: DataFrame) -> DataFrame:
@@ -119,7 +111,7 @@ def average_precision(pop: DataFrame) -> DataFrame:
 
 def ranked_positives(pop: DataFrame) -> DataFrame:
     """Each row's rank by score descending (ties by session id) and positives at or above it."""
-    return global_running_sums(pop, [F.col("score").desc(), F.col("session_id").asc()], -F.col("score"),
+    return global_running_sums(pop, [F.col("score").desc(), F.col("session_id").asc()],
                                {"rank": F.lit(1).cast("long"), "tp": F.col("truth").cast("long")})
 
 

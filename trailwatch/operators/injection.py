@@ -273,8 +273,7 @@ def numbered_profiles(profiles: DataFrame) -> DataFrame:
     Numbered range by range, so no task holds all profiles.
     """
     h = F.xxhash64(F.lit(7), F.col("entity_id"))
-    ranked = global_row_number(profiles.withColumn("_h", h), [F.col("_h").asc(), F.col("entity_id").asc()],
-                               F.col("_h"), name="_rn")
+    ranked = global_row_number(profiles.withColumn("_h", h), [F.col("_h").asc(), F.col("entity_id").asc()], name="_rn")
     return ranked.withColumn("victim_index", F.col("_rn") - 1).drop("_rn", "_h")
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailwatch import vocab
-from trailwatch.functions.columns import epoch_micros
 from trailwatch.operators.evaluation import attach_one_row
 from trailwatch.operators.ranking import global_row_number, global_running_sums
 
@@ -51,7 +50,7 @@ def split_cutoff(log: DataFrame, fraction: float = 0.7) -> DataFrame:
     if not 0.0 < fraction < 1.0:
         raise ValueError("fraction must lie strictly between 0 and 1")
     per = log.groupBy("timestamp").agg(F.count(F.lit(1)).alias("_c"))
-    run = global_running_sums(per, [F.col("timestamp").asc()], epoch_micros("timestamp"), {"c": F.col("_c")})
+    run = global_running_sums(per, [F.col("timestamp").asc()], {"c": F.col("_c")})
     pos = F.floor(F.col("total_c") * F.lit(Decimal(str(fraction)))).cast("long")
     # The cutoff timestamp holds position pos: rows before it number at most pos, with it more than pos.
     hit = run.filter((F.col("cum_c") - F.col("_c") <= pos) & (F.col("cum_c") > pos))
@@ -69,8 +68,7 @@ def temporal_split(log: DataFrame, fraction: float = 0.7) -> DataFrame:
 def assign_session_ids(log: DataFrame) -> DataFrame:
     """Gapless chronological ids ``sess_0000000`` onward, in (timestamp, session_id) order."""
     ranked = global_row_number(log.select("session_id", "timestamp"),
-                               [F.col("timestamp").asc(), F.col("session_id").asc()],
-                               epoch_micros("timestamp"), name="_pos")
+                               [F.col("timestamp").asc(), F.col("session_id").asc()], name="_pos")
     return ranked.select("session_id", F.format_string("sess_%07d", F.col("_pos") - 1).alias("new_session_id"))
 
 

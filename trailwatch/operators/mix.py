@@ -76,7 +76,7 @@ def inject_attack_mix(spark: SparkSession, inputs: inj.InjectionInputs, rate: fl
         checkpoint_root(spark)
         rows = rows.checkpoint()
         sizes = rows.groupBy("episode_id").agg(F.count(F.lit(1)).alias("size"))
-        run = global_running_sums(sizes, [F.col("episode_id").asc()], F.col("episode_id"), {"c": F.col("size")})
+        run = global_running_sums(sizes, [F.col("episode_id").asc()], {"c": F.col("size")})
         kept = run.filter(F.col("cum_c") - F.col("size") < target).select("episode_id", "total_c")
         total = run.agg(F.max("total_c")).first()[0] or 0
         if total >= target:

@@ -1,54 +1,34 @@
 """Global running sums and ranks without moving all rows to one task.
 
 A window with no ``partitionBy`` sends the whole table to a single task.  Here
-rows are cut into value ranges at approximate quantiles of the ordering value
-(computed by ``approxQuantile``; only the range edges reach the driver), each
-range is windowed on its own, and the running totals of earlier ranges are added
-from a small table of per-range totals.  Rows with equal ordering values always
-share a range, so ties are never split.
+rows are dealt out in ranges of the full order, each range is windowed on its own,
+and the running totals of earlier ranges are added from a small table of
+per-range totals.  Rows that tie on the first columns of the order are split by
+the later ones, so a value that most rows share does not fill one task.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_RANGES = 200
+from trailwatch.session import checkpoint_root
 
 
-def global_running_sums(
-    df: DataFrame,
-    order: Sequence[Column],
-    range_value: Column,
-    values: Mapping[str, Column],
-    n_ranges: int = DEFAULT_RANGES,
-    relative_error: float = 1e-3,
-) -> DataFrame:
+def global_running_sums(df: DataFrame, order: Sequence[Column], values: Mapping[str, Column]) -> DataFrame:
     """Add ``cum_<name>`` (inclusive running sum in ``order``) and ``total_<name>``.
 
-    ``range_value`` is a numeric column that is non-decreasing along ``order``
-    (negate a score for a descending order); it decides the value ranges.
-    ``order`` must be a total order for running sums to be deterministic.
+    ``order`` must be a total order for running sums to be deterministic.  The
+    dealt-out rows are checkpointed, so all later reads see the same ranges.
     """
-    d = df.withColumn("_rv", range_value.cast("double"))
-    for name, v in values.items():
-        d = d.withColumn(f"_val_{name}", v)
-    probs = [i / n_ranges for i in range(1, n_ranges)]
-    found = d.approxQuantile("_rv", probs, relative_error) if n_ranges > 1 else []
-    edges = sorted({e for e in found if math.isfinite(e)})
-    splits = [float("-inf"), *edges, float("inf")]
-    d = Bucketizer(splits=splits, inputCol="_rv", outputCol="_rg", handleInvalid="keep").transform(d)
-    d = d.withColumn("_rg", F.col("_rg").cast("int"))
-
+    checkpoint_root(df.sparkSession)
+    d = (df.select("*", *[v.alias(f"_val_{name}") for name, v in values.items()])
+         .repartitionByRange(*order).withColumn("_rg", F.spark_partition_id()).checkpoint())
     w_in = Window.partitionBy("_rg").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    for name in values:
-        d = d.withColumn(f"_in_{name}", F.sum(f"_val_{name}").over(w_in))
 
-    # One row per value range: at most n_ranges + 1 rows, so this table is small by construction.
+    # One row per range: no more than there are partitions, so this table is small by construction.
     totals = d.groupBy("_rg").agg(*[F.sum(f"_val_{n}").alias(f"_t_{n}") for n in values])
     w_prev = Window.orderBy("_rg").rowsBetween(Window.unboundedPreceding, -1)
     w_all = Window.partitionBy(F.lit(0))
@@ -57,37 +37,35 @@ def global_running_sums(
         *[F.coalesce(F.sum(f"_t_{n}").over(w_prev), F.lit(0)).alias(f"_off_{n}") for n in values],
         *[F.sum(f"_t_{n}").over(w_all).alias(f"total_{n}") for n in values],
     )
-    d = d.join(F.broadcast(offsets), "_rg", "inner")
-    out = d.select(
+    run = d.select("*", *[F.sum(f"_val_{n}").over(w_in).alias(f"_in_{n}") for n in values])
+    return run.join(F.broadcast(offsets), "_rg", "inner").select(
         *df.columns,
         *[(F.col(f"_off_{n}") + F.col(f"_in_{n}")).alias(f"cum_{n}") for n in values],
         *[F.col(f"total_{n}") for n in values],
     )
-    return out
 
 
-def global_row_number(df: DataFrame, order: Sequence[Column], range_value: Column, name: str = "row_number",
-                      n_ranges: int = DEFAULT_RANGES) -> DataFrame:
+def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_number") -> DataFrame:
     """Add a 1-based position in ``order`` (a total order), computed range by range."""
-    out = global_running_sums(df, order, range_value, {"_rn": F.lit(1).cast("long")}, n_ranges)
+    out = global_running_sums(df, order, {"_rn": F.lit(1).cast("long")})
     return out.withColumnRenamed("cum__rn", name).drop("total__rn")
 
 
 def exact_quantile(df: DataFrame, value: Column, p: float) -> DataFrame:
     """One row, ``quantile``: the linearly interpolated ``p`` quantile of the non-null values.
 
-    Positions are found with the range-partitioned running count, so no task sees
-    more than one value range; NULL when there are no values.
+    Positions are found in running counts of the distinct values; NULL when there are no values.
     """
     if not 0.0 <= p <= 1.0:
         raise ValueError("p must lie in [0, 1]")
-    vals = df.select(value.cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    run = global_running_sums(vals, [F.col("_v").asc()], F.col("_v"), {"one": F.lit(1).cast("long")})
-    pos = F.lit(p) * (F.col("total_one") - 1)
-    lo, hi = F.floor(pos), F.ceil(pos)
-    picked = run.filter((F.col("cum_one") - 1 == lo) | (F.col("cum_one") - 1 == hi)).select(
-        "_v", (F.col("cum_one") - 1 == lo).alias("_is_lo"), (F.col("cum_one") - 1 == hi).alias("_is_hi"),
-        (pos - lo).alias("_frac"))
-    agg = picked.agg(F.max(F.when(F.col("_is_lo"), F.col("_v"))).alias("_lo"),
-                     F.max(F.when(F.col("_is_hi"), F.col("_v"))).alias("_hi"), F.max("_frac").alias("_f"))
-    return agg.select((F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.col("_f")).alias("quantile"))
+    counts = df.select(value.cast("double").alias("_v")).where("_v is not null").groupBy("_v").agg(
+        F.count("*").alias("_n"))
+    run = global_running_sums(counts, [F.col("_v").asc()], {"n": F.col("_n")})
+    position = F.lit(p) * (F.col("total_n") - 1)
+
+    def value_at(rank: Column) -> Column:
+        return F.min(F.when(F.col("cum_n") > rank, F.col("_v")))
+
+    ends = run.agg(value_at(F.floor(position)).alias("_lo"), value_at(F.ceil(position)).alias("_hi"),
+                   F.max(position - F.floor(position)).alias("_f"))
+    return ends.select((F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.col("_f")).alias("quantile"))

@@ -120,13 +120,12 @@ def new_device_travel(spark: SparkSession, base_dir: str) -> DataFrame:
         hits.join(log.select("session_id", "timestamp", "source_ip", "device_fingerprint"), "session_id")
         .join(travel, "session_id")
     )
-    # The hits are few but costly to derive; the ranking reads them three times, so store them once.
+    # The hits are few but costly to derive, and dealing them out in ranges reads them twice, so store them once.
     checkpoint_root(spark)
     rows = rows.checkpoint()
     # Ranked range by range on the speed (NULL speeds last), so no task holds every hit.
     order = [F.col("implied_speed_kmh").desc_nulls_last(), F.col("session_id").asc()]
-    range_value = F.coalesce(-F.col("implied_speed_kmh"), F.lit(float("inf")))
-    ranked = global_row_number(rows, order, range_value, name="speed_rank")
+    ranked = global_row_number(rows, order, name="speed_rank")
     return ranked.select("session_id", "entity_id", "timestamp", "source_ip", "device_fingerprint",
                          "time_gap_seconds", "geo_distance_km", "implied_speed_kmh",
                          F.col("speed_rank").cast("long").alias("speed_rank"))

@@ -3,12 +3,13 @@
 Fitting is shared: :func:`training_run` builds (or reuses) the stored feature
 table, splits it in time, fits the isolation forest on all training rows and
 the attack classifier on the training attacks, and saves both models under the
-session's checkpoint folder.  Jobs in the same application reuse that run.
+session's checkpoint folder.  Later jobs and applications load them for as long as
+the access log, the labels and the settings are the same.
 """
 
 from __future__ import annotations
 
-import os
+import hashlib
 import uuid
 from dataclasses import dataclass, field
 
@@ -26,7 +27,8 @@ from trailwatch.operators import storage
 from trailwatch.operators.alerts import build_alerts as _build_alerts
 from trailwatch.operators.ranking import exact_quantile
 from trailwatch.session import work_root
-from trailwatch.sources.tables import read_clean_log, read_labels, read_table
+from trailwatch.sources import snapshots as snap
+from trailwatch.sources.tables import read_clean_log, read_labels, read_table, source_fingerprint, table_path
 
 
 def feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -51,15 +53,30 @@ class TrainingRun:
 _RUNS: dict[tuple[str, str], TrainingRun] = {}
 
 
+def _run_tag(spark: SparkSession, base_dir: str, *settings: float) -> str:
+    """Names a training run by the versions of its input tables and its settings."""
+    versions = [source_fingerprint(spark, table_path(base_dir, t)) for t in ("access_events", "session_labels")]
+    return hashlib.sha1(repr((versions, settings)).encode()).hexdigest()[:16]
+
+
 def training_run(spark: SparkSession, base_dir: str, fraction: float = 0.7, num_trees: int = 300,
                  seed: int = 42) -> TrainingRun:
-    """Split, fit both models on the training rows and save them; memoized per application and folder."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(base_dir), fraction, num_trees, seed)
+    """Split, and fit both models on the training rows and save them, or load those saved for the same input."""
+    tag = _run_tag(spark, base_dir, fraction, num_trees, seed)
+    key = (spark.sparkContext.applicationId, tag)
     if key in _RUNS:
         return _RUNS[key]
     feats = feature_table(spark, base_dir)
     split = lb.temporal_split(feats.select("session_id", "timestamp"), fraction).select("session_id", "split",
                                                                                          "cutoff")
+    root = f"{work_root(spark, base_dir)}/models"
+    # The list of a run's models is written last, so it names complete models only.
+    saved = [p for p in snap.snapshots(spark, root) if p.endswith(f"-{tag}")]
+    if saved:
+        paths = spark.read.parquet(saved[-1]).first()
+        _RUNS[key] = TrainingRun(feats, split, IsolationForestModel.load(spark, paths.detector),
+                                 AttackTypeModel.load(paths.classifier), paths.detector, paths.classifier)
+        return _RUNS[key]
     rows = feats.join(split, "session_id")
     train = rows.filter(F.col("split") == "train")
     detector = IsolationForest(num_trees=num_trees, seed=seed).fit(
@@ -73,12 +90,13 @@ def training_run(spark: SparkSession, base_dir: str, fraction: float = 0.7, num_
                                     train_max=float(stats["hi"]))
     attacks = lb.training_attacks(train, read_labels(spark, base_dir))
     classifier = AttackTypeClassifier(num_trees=num_trees, seed=seed).fit(attacks)
-    root = work_root(spark, base_dir)
-    tag = uuid.uuid4().hex[:8]
-    detector_path = f"{root}/models/detector-{tag}"
-    classifier_path = f"{root}/models/classifier-{tag}"
+    own = uuid.uuid4().hex[:8]
+    detector_path = f"{root}/detector-{own}"
+    classifier_path = f"{root}/classifier-{own}"
     detector.save(spark, detector_path)
     classifier.save(classifier_path)
+    spark.createDataFrame([(detector_path, classifier_path)], "detector string, classifier string").write.parquet(
+        f"{snap.new_snapshot_path(root)}-{tag}")
     run = TrainingRun(feats, split, detector, classifier, detector_path, classifier_path)
     _RUNS[key] = run
     return run
