@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from trailwatch import schemas
 from trailwatch.operators.evaluation import average_precision, budget_metrics, roc_curve
-from trailwatch.operators.labels import temporal_split
+from trailwatch.operators.labels import MissingLabelsError, require_labels, temporal_split
 from trailwatch.operators.ranking import exact_quantile, global_running_sums
 from trailwatch.operators.replay import replay_schedule
 from trailwatch.operators.sequence import trailing_sums
@@ -28,6 +28,15 @@ def test_split_position_is_exact(spark):
     assert temporal_split(events(spark, 90)).where("split = 'train'").count() == 63
 
 
+def test_every_session_without_a_label_is_listed(spark):
+    log = events(spark, 50)
+    require_labels(log, log)
+    with pytest.raises(MissingLabelsError, match="30 sessions") as error:
+        require_labels(log, log.where("session_id < 's020'"))
+    listed = {r.session_id for r in spark.read.parquet(error.value.path).collect()}
+    assert listed == {f"s{i:03}" for i in range(20, 50)}
+
+
 def test_curves_without_attacks(spark):
     none = spark.createDataFrame([("a", 0, 5.0), ("b", 0, 1.0)], "session_id string, truth int, score double")
     assert average_precision(none).first().pr_auc is None

@@ -10,15 +10,17 @@ from pyspark.sql import functions as F
 from trailwatch import vocab
 from trailwatch.operators.evaluation import attach_one_row
 from trailwatch.operators.ranking import global_row_number, global_running_sums
+from trailwatch.session import scratch_path
 
 
 class MissingLabelsError(ValueError):
     """Raised when a training run finds sessions without a ground-truth label."""
 
-    def __init__(self, sessions: list[str], total: int):
+    def __init__(self, sessions: list[str], total: int, path: str):
         self.sessions = sessions
         self.total = total
-        super().__init__(f"{total} sessions have no label, e.g. {sessions[:20]}")
+        self.path = path
+        super().__init__(f"{total} sessions have no label, e.g. {sessions}; all are listed in {path}")
 
 
 def binarize_labels(labels: DataFrame) -> DataFrame:
@@ -38,11 +40,13 @@ def unlabelled_sessions(log: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def require_labels(log: DataFrame, labels: DataFrame, sample: int = 20) -> None:
-    """Fail, listing some of them, when any log session lacks a label."""
-    missing = unlabelled_sessions(log, labels)
+    """Fail when any log session lacks a label; the error names some and the table that lists all of them."""
+    path = scratch_path(log.sparkSession, "unlabelled-sessions")
+    unlabelled_sessions(log, labels).write.parquet(path)
+    missing = log.sparkSession.read.schema("session_id string").parquet(path)
     head = [r.session_id for r in missing.orderBy("session_id").limit(sample).collect()]
     if head:
-        raise MissingLabelsError(head, missing.count())
+        raise MissingLabelsError(head, missing.count(), path)
 
 
 def split_cutoff(log: DataFrame, fraction: float = 0.7) -> DataFrame:
