@@ -132,6 +132,22 @@ def test_secret_spans():
     assert [passed_on[a:b] for a, kind, b, _ in secrets.secret_spans(passed_on, 0.5) if kind == "named"] == ["q9Zx81Lwv3"]
 
 
+@pytest.mark.parametrize(("text", "expected"), [
+    ('host: str = "localhost"\npassword: str = "x7Gh29Lmq0"', ["x7Gh29Lmq0"]),
+    ('seed: str = "q9Zx81Lwv3"\npassword: str = "changeme"\ndef login(token: str): ...', []),
+    ('password: Optional[str] = "x7Gh29Lmq0"; token: str | None = \'q9Zx81Lwv3\'', ["x7Gh29Lmq0", "q9Zx81Lwv3"]),
+    ("const password: &'static str = \"x7Gh29Lmq0\"", ["x7Gh29Lmq0"]),
+    ('def login(password:str="x7Gh29Lmq0")', ["x7Gh29Lmq0"]),
+    ('env: SEED="x7Gh29Lmq0"\npassword: $SEED', ["x7Gh29Lmq0"]),
+    ("password: x7Gh29Lmq0Q=\n", ["x7Gh29Lmq0Q="]),
+    ('value = "localhost"\nvalue = "x7Gh29Lmq0"\npassword = value\nvalue = "q9Zx81Lwv3"', ["x7Gh29Lmq0"]),
+    ('value = "x7Gh29Lmq0"\nvalue = value.strip()\npassword = value', ["x7Gh29Lmq0"]),
+    ('password = value\nvalue = "x7Gh29Lmq0"', ["x7Gh29Lmq0"]),
+])
+def test_secrets_in_typed_declarations_and_reassigned_names(text, expected):
+    assert [text[a:b] for a, kind, b, _ in secrets.secret_spans(text, 0.5) if kind == "named"] == expected
+
+
 def test_url_rules(spark):
     urls = {1: ("http://A.Example.net/en/1?q", "allow"), 2: ("https://b.net/x", "block"), 3: (None, "allow"),
             4: ("no scheme/net/", "allow"), 5: ("http://example.com/de/#t", "block"), 6: ("http://notexample.com/de/", "allow"),

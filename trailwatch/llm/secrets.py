@@ -27,6 +27,10 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 
 _OPERATOR = re.compile(r"(?<![:=!<>])(?::=|=>|[:=])(?![:=])")
 _LITERAL = re.compile(r"""[ \t]*(?:"([^"\n]*)"|'([^'\n]*)'|(\$?\{?[A-Za-z0-9+/_.~=-]+\}?))""")
+# What stands between the colon and the literal of a typed declaration, such as str | None =
+_TYPE = r"""[&*]?(?:'\w+[ \t]+)?[A-Za-z_](?:[\w.]|::)*(?:[\[<][^=;"\n]{0,200}[\]>])?\??"""
+_TYPED = re.compile(rf"""[ \t]*{_TYPE}(?:[ \t]*\|[ \t]*{_TYPE}){{0,9}}(?:[ \t]+=(?![=>~])|=(?=[ \t]*["']))""")
+_TYPE_NAME = re.compile(r"str|string|bytes|char|text|any|object|[A-Z]\w*[a-z]\w*")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # How surely a word of a name marks its value as secret.
 NAME_WEIGHTS = {"password": 1.0, "passwd": 1.0, "passphrase": 1.0, "pwd": 0.9, "secret": 1.0, "credential": 0.9,
@@ -51,8 +55,14 @@ def literal_weight(value: str) -> float:
     return min(1.0, bits / 4) * (1.0 if mixed else 0.6)
 
 
-def named_literals(text: str) -> Iterator[tuple[str, str, int, int, bool]]:
-    """(name, value, start, end, quoted) of every assignment in a text, in order."""
+def named_literals(text: str) -> Iterator[tuple[str, str, int, int, bool, bool]]:
+    """(name, value, start, end, quoted, defines) of every assignment in a text, in order.
+
+    A typed declaration gives its name and literal.  What stands in the place of
+    its type may itself be a name, as in ``env: TOKEN="..."``, so that is paired
+    with the literal too.  ``defines`` is false for names of types and for results of calls.
+    """
+    type_end = -1
     for operator in _OPERATOR.finditer(text):
         end = operator.start()
         while end and text[end - 1] in " \t\"'])":
@@ -60,25 +70,41 @@ def named_literals(text: str) -> Iterator[tuple[str, str, int, int, bool]]:
         start = end
         while start and (text[start - 1].isalnum() or text[start - 1] in "_-."):
             start -= 1
-        literal = start < end and _LITERAL.match(text, operator.end())
+        of_type = operator.end() == type_end and _TYPE_NAME.fullmatch(text, start, end)
+        typed = operator[0] == ":" and start < end and _TYPED.match(text, operator.end())
+        if typed:
+            type_end = typed.end()
+        literal = start < end and (typed and _LITERAL.match(text, typed.end()) or _LITERAL.match(text, operator.end()))
         if literal:
             group = literal.lastindex
-            yield text[start:end], literal[group], *literal.span(group), group < 3
+            called = group == 3 and text.startswith(("(", "["), literal.end())
+            yield text[start:end], literal[group], *literal.span(group), group < 3, not (of_type or called)
 
 
 def assigned_secrets(text: str, threshold: float) -> list[tuple[int, str, int, float]]:
-    """Spans of literals whose target names, their own or those they are passed on to, mark them as secret."""
+    """Spans of literals whose target names, their own or those they are passed on to, mark them as secret.
+
+    A name that is passed on stands for its latest literal before that place, or
+    for its first one if it is only defined later.  Bare words without a digit are
+    taken for expressions and leave the last literal in place.
+    """
     pairs = list(named_literals(text))
-    constants = {}
-    for name, value, start, end, quoted in pairs:
-        constants.setdefault(name, (value, start, end, quoted))
+    first, latest = {}, {}
+    for name, *literal, defines in pairs:
+        if defines:
+            first.setdefault(name, literal)
     found = {}
-    for name, value, start, end, quoted in pairs:
+    for name, *literal, defines in pairs:
+        if not literal[3]:
+            literal = latest.get(literal[0].strip("${}"), literal)
+        value, start, end, quoted = literal
+        if defines and (name not in latest or quoted or any(c.isdigit() for c in value)):
+            latest[name] = literal
         weight = name_weight(name)
         passed = set()
-        while weight and not quoted and (source := value.strip("${}")) in constants and source not in passed:
+        while weight and not quoted and (source := value.strip("${}")) in first and source not in passed:
             passed.add(source)
-            value, start, end, quoted = constants[source]
+            value, start, end, quoted = first[source]
         score = weight * literal_weight(value)
         if score >= threshold:
             found[start, end] = max(score, found.get((start, end), 0.0))
