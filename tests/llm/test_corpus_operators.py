@@ -176,6 +176,19 @@ def test_nearest_vectors_match_brute_force(spark):
         assert found[found.query_id == i].sort_values("rank").vec_id.tolist() == expected.tolist()
 
 
+def test_nearest_vectors_of_many_clusters(spark):
+    rng = np.random.default_rng(2)
+    centres = rng.normal(size=(100, 32))
+    x = np.repeat(centres, 40, axis=0) + 0.3 * rng.normal(size=(4000, 32))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    table = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(x)], "vec_id long, embedding array<double>")
+    found = nearest_vectors.nearest_vectors(table, F.col("vec_id") % 20 == 0, k=5, list_vectors=20).toPandas()
+    scores = x[::20] @ x.T
+    scores[np.arange(200), np.arange(0, 4000, 20)] = -np.inf
+    expected = {(20 * q, v) for q, best in enumerate(np.argsort(-scores, axis=1)[:, :5]) for v in best}
+    assert len(expected.intersection(zip(found.query_id, found.vec_id, strict=True))) > 0.9 * len(expected)
+
+
 def test_token_rollup_batches(spark, docs):
     rollup = TokenRollup(spark, scratch_path(spark, "test-rollup"))
     counts = count_tokens(docs)

@@ -3,14 +3,12 @@
 Vectors are listed under their nearest centroids.  One that lies between
 several clusters is listed in each of them, so a query finds it from either
 side.  A query reads the lists whose centroids are nearly as close as its
-closest one, and those centroids are found by walking a graph that links each
-centroid to its neighbours.
+closest one.  Both compare themselves with every centroid, so none is missed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -26,40 +24,20 @@ COPIES, COPY_RATIO, SEARCH_RATIO = 4, 1.15, 1.06
 BLOCK_VECTORS, BLOCK_QUERIES = 4_000, 4_000
 
 
-@dataclass(frozen=True)
-class Centroids:
-    """Cluster centres and, for each, the centres it is linked to."""
-
-    points: np.ndarray
-    links: np.ndarray
-
-    def nearest(self, x: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray]:
-        """Up to ``wanted`` centres for each row and their distances, closest first, by a best-first walk.
-
-        Every step opens the closest centre not yet opened, until the ``wanted``
-        closest ones known are all open.
-        """
-        n, wanted = len(x), min(wanted, len(self.points))
-        rows = np.arange(n)
-        known = np.full((n, len(self.points)), np.inf)
-        opened = np.zeros(known.shape, bool)
-        known[:, 0] = np.linalg.norm(x - self.points[0], axis=1)
-        while True:
-            limit = np.partition(known, wanted - 1, axis=1)[:, wanted - 1]
-            waiting = np.where(opened, np.inf, known)
-            best = waiting.argmin(axis=1)
-            active = np.isfinite(waiting[rows, best]) & (waiting[rows, best] <= limit)
-            if not active.any():
-                break
-            at, best = rows[active], best[active]
-            opened[at, best] = True
-            reached = self.links[best]
-            known[at[:, None], reached] = np.linalg.norm(x[at, None] - self.points[reached], axis=2)
-        order = np.argsort(known, axis=1)[:, :wanted]
-        return order, np.take_along_axis(known, order, axis=1)
-
-
-def fit_centroids(sample: np.ndarray, lists: int, degree: int = 12, seed: int = 0) -> Centroids:
+def nearest_centroids(x: np.ndarray, centroids: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``wanted`` closest centroids of each row, or all if there are fewer, and their distances, closest first."""
+    middle = centroids.mean(axis=0)  # taken off, so that small differences of long vectors are not rounded away
+    x, centroids = x - middle, centroids - middle
+    squared = np.square(x).sum(axis=1)[:, None] + np.square(centroids).sum(axis=1) - 2 * (x @ centroids.T)
+    near = np.argpartition(squared, wanted - 1, axis=1)[:, :wanted] if wanted < len(centroids) else np.tile(
+        np.arange(len(centroids)), (len(x), 1))
+    squared = np.take_along_axis(squared, near, axis=1)
+    order = np.argsort(squared, axis=1, kind="stable")
+    return (np.take_along_axis(near, order, axis=1),
+            np.sqrt(np.maximum(0, np.take_along_axis(squared, order, axis=1))))
+
+
+def fit_centroids(sample: np.ndarray, lists: int, seed: int = 0) -> np.ndarray:
     """Centres of clusters of about equal size, made by halving the largest cluster again and again.
 
     A cluster is cut at the median along its widest direction.  Clusters of equal vectors are not cut.
@@ -80,15 +58,10 @@ def fit_centroids(sample: np.ndarray, lists: int, degree: int = 12, seed: int =
             clusters.append(own)
             break
         clusters += [own[order[:half]], own[order[half:]]]
-    points = np.unique(np.array([c.mean(axis=0) for c in clusters]), axis=0)
-    apart = np.linalg.norm(points[:, None] - points, axis=2)
-    near = np.argsort(apart, axis=1)[:, 1:degree + 1]
-    # A ring through all centres keeps every one within reach.
-    ring = np.column_stack([np.roll(np.arange(len(points)), 1), np.roll(np.arange(len(points)), -1)])
-    return Centroids(points, np.column_stack([near, ring]))
+    return np.unique(np.array([c.mean(axis=0) for c in clusters]), axis=0)
 
 
-def _listed(batches: Iterator[pa.RecordBatch], centroids: Centroids, longest: float, wanted: int, ratio: float,
+def _listed(batches: Iterator[pa.RecordBatch], centroids: np.ndarray, longest: float, wanted: int, ratio: float,
             is_query: bool) -> Iterator[pa.RecordBatch]:
     """The lists that hold a vector, or that a query reads: those up to ``ratio`` times as far as the closest.
 
@@ -104,7 +77,7 @@ def _listed(batches: Iterator[pa.RecordBatch], centroids: Centroids, longest: fl
                 lifted = np.column_stack([x * (longest / length)[:, None], np.zeros(len(x))])
             else:
                 lifted = np.column_stack([x, np.sqrt(np.maximum(0, longest ** 2 - length ** 2))])
-            near, distance = centroids.nearest(lifted, wanted)
+            near, distance = nearest_centroids(lifted, centroids, wanted)
             taken = distance <= ratio * distance[:, :1]
             of = pa.array(np.nonzero(taken)[0])
             yield pa.RecordBatch.from_arrays(
