@@ -114,6 +114,15 @@ def test_mixing_reads_all_and_keeps_to_the_limit(docs, texts):
     assert set(rows.mix_block) == {0, 1, 2, 3}
 
 
+def test_mixing_reads_large_sources_to_their_last_token(spark):
+    held = [100_000_000_007, 2_500_000_001, 300_000_000_019, 7]
+    powers = spark.createDataFrame([(h, (h / sum(held)) ** e, e) for e in (1.0, 0.97) for h in held],
+                                   "held long, power double, exponent double")
+    same = mixing.source_parts(powers.where("exponent = 1")).collect()
+    assert [(r.mix_part, r.mix_passes) for r in same] == [(h, 1) for h in held]
+    assert all(r.mix_part >= r.held for r in mixing.source_parts(powers.where("exponent < 1")).collect())
+
+
 def test_mixing_to_an_entropy(spark):
     shares = spark.createDataFrame([(0.9,), (0.1,)], "share double")
     exponent = mixing.choose_exponent(shares, min_entropy=0.6)

@@ -55,6 +55,19 @@ def choose_exponent(totals: DataFrame, max_repeats: float | None = None, min_ent
     return high if min_entropy is None else low
 
 
+def source_parts(powers: DataFrame, budget: int | None = None) -> DataFrame:
+    """``powers`` with mix_part, the tokens that the mixture reads of each source, and mix_passes, the passes that takes.
+
+    Parts are whole tokens.  What exceeds a whole number by a hundredth of a token
+    is taken for rounding, so a full pass neither loses its last document nor starts another pass.
+    """
+    total, least = powers.agg(F.sum("power"), F.min(F.col("power") / F.col("held"))).first()
+    tokens = budget if budget is not None else (total or 1) / (least or 1)
+    part = F.col("power") * (tokens / (total or 1))
+    return powers.withColumn("mix_part", F.ceil(part - F.least(F.lit(0.01), part / 2))).withColumn(
+        "mix_passes", F.ceil(F.col("mix_part") / F.col("held")))
+
+
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                 max_repeats: float | None = 2.0, min_entropy: float | None = None, budget: int | None = None,
                 blocks: int = 64, seed: int = 0, cell_rows: int = CELL_ROWS) -> DataFrame:
@@ -77,12 +90,8 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    "source-sizes")
     shares = sizes.crossJoin(sizes.agg(F.sum("held").alias("whole"))).withColumn("share", F.col("held") / F.col("whole"))
     exponent = choose_exponent(shares, None if min_entropy is not None else max_repeats, min_entropy)
-    powers = shares.withColumn("power", F.pow("share", F.lit(exponent)))
-    total, least = powers.agg(F.sum("power"), F.min(F.col("power") / F.col("held"))).first()
-    tokens = budget if budget is not None else (total or 1) / (least or 1)
-    part = F.col("power") * (tokens / (total or 1))
-    plan = powers.select("mix_source", part.alias("mix_part"), F.ceil(F.round(part / F.col("held"), 9)).alias("mix_passes"),
-                         F.ceil(F.col("rows") / cell_rows).alias("mix_cells"))
+    plan = source_parts(shares.withColumn("power", F.pow("share", F.lit(exponent))), budget).select(
+        "mix_source", "mix_part", "mix_passes", F.ceil(F.col("rows") / cell_rows).alias("mix_cells"))
     if sizes.count() <= BROADCAST_SOURCES:  # a large source then stays where it is read
         plan = F.broadcast(plan)
 
@@ -99,6 +108,6 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     placed = (read.withColumn("mix_upto", F.sum("mix_tokens").over(within))
               .join(before.drop("mix_held"), cell)
               .withColumn("mix_at", F.col("mix_before") + F.col("mix_upto") - F.col("mix_tokens"))
-              .where(F.col("mix_at") < F.col("mix_part") * (1 - 1e-9)))
+              .where(F.col("mix_at") < F.col("mix_part")))
     return placed.withColumn("mix_block", F.floor(F.col("mix_at") / F.col("mix_part") * blocks).cast("int")).select(
         *[c for c in docs.columns if c not in ADDED], *ADDED)
