@@ -46,8 +46,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Every document once, and those of small sources up to twice."""
-    return mix_sources(docs).select(docs.columns)
+    """Every document once, and those of small sources up to twice, in the order in which the mixture reads them."""
+    return mix_sources(docs).orderBy("mix_block", "mix_order").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
