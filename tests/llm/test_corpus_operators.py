@@ -198,6 +198,14 @@ def test_nearest_vectors_of_many_clusters(spark):
     assert len(expected.intersection(zip(found.query_id, found.vec_id, strict=True))) > 0.9 * len(expected)
 
 
+def test_nearest_vectors_from_small_lists(spark):
+    x = np.random.default_rng(4).normal(size=(300, 8))
+    table = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(x)], "vec_id long, embedding array<double>")
+    for k, found in ((20, 20), (400, 299)):
+        nearest = nearest_vectors.nearest_vectors(table, F.col("vec_id") % 20 == 0, k=k, list_vectors=10, copies=2)
+        assert {r["count"] for r in nearest.groupBy("query_id").count().collect()} == {found}
+
+
 def test_token_rollup_batches(spark, docs):
     rollup = TokenRollup(spark, scratch_path(spark, "test-rollup"))
     counts = count_tokens(docs)

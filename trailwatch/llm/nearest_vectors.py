@@ -3,7 +3,7 @@
 Vectors are listed under their nearest centroids.  One that lies between
 several clusters is listed in each of them, so a query finds it from either
 side.  A query reads the lists whose centroids are nearly as close as its
-closest one.  Both compare themselves with every centroid, so none is missed.
+closest one, and further ones until they hold enough vectors.  Both compare themselves with every centroid, so none is missed.
 """
 
 from __future__ import annotations
@@ -62,12 +62,16 @@ def fit_centroids(sample: np.ndarray, lists: int, seed: int = 0) -> np.ndarray:
 
 
 def _listed(batches: Iterator[pa.RecordBatch], centroids: np.ndarray, longest: float, wanted: int, ratio: float,
-            is_query: bool) -> Iterator[pa.RecordBatch]:
+            held: np.ndarray | None = None, least: int = 0) -> Iterator[pa.RecordBatch]:
     """The lists that hold a vector, or that a query reads: those up to ``ratio`` times as far as the closest.
 
+    Queries are told how many vectors each list is the closest of (``held``), and
+    read further lists until these numbers add up to ``least``.
+
     Vectors get one more component that makes all of them equally long; the
     closest of them by distance are then those of the largest inner product.
     """
+    is_query = held is not None
     for batch in batches:
         for at in range(0, batch.num_rows, 1000):
             part = batch.slice(at, 1000)
@@ -79,10 +83,13 @@ def _listed(batches: Iterator[pa.RecordBatch], centroids: np.ndarray, longest: f
                 lifted = np.column_stack([x, np.sqrt(np.maximum(0, longest ** 2 - length ** 2))])
             near, distance = nearest_centroids(lifted, centroids, wanted)
             taken = distance <= ratio * distance[:, :1]
+            if is_query:
+                taken |= np.cumsum(held[near], axis=1) - held[near] < least
             of = pa.array(np.nonzero(taken)[0])
             yield pa.RecordBatch.from_arrays(
                 [part.column(0).take(of), part.column(1).take(of), pa.array(near[taken], pa.int32()),
-                 pa.array(np.full(len(of), is_query))], ["vec_id", "vector", "list", "is_query"])
+                 pa.array(np.full(len(of), is_query)), pa.array(np.nonzero(taken)[1] == 0)],
+                ["vec_id", "vector", "list", "is_query", "is_closest"])
 
 
 def _best_in_block(rows: pd.DataFrame, k: int) -> pd.DataFrame:
@@ -139,13 +146,16 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, id_col: s
     centroids = vectors.sparkSession.sparkContext.broadcast(
         fit_centroids(lifted, max(1, min(max_lists, many // list_vectors))))
 
-    def lists(frame: DataFrame, wanted: int, ratio: float, queries: bool) -> DataFrame:
+    def lists(frame: DataFrame, wanted: int, ratio: float, *enough) -> DataFrame:
         return frame.select("vec_id", F.col("vector").cast("array<double>")).mapInArrow(
-            lambda b: _listed(b, centroids.value, longest, wanted, ratio, queries),
-            "vec_id long, vector array<double>, list int, is_query boolean")
-
-    placed = stored(lists(listed, copies, copy_ratio, False).union(
-        lists(asked, max_lists, search_ratio, True)), "posting-lists")
+            lambda b: _listed(b, centroids.value, longest, wanted, ratio, *enough),
+            "vec_id long, vector array<double>, list int, is_query boolean, is_closest boolean")
+
+    filed = stored(lists(listed, copies, copy_ratio), "posting-lists")
+    held = np.zeros(len(centroids.value), np.int64)
+    for row in filed.where("is_closest").groupBy("list").count().collect():  # a row per list, so max_lists at most
+        held[row["list"]] = row["count"]
+    placed = filed.union(stored(lists(asked, max_lists, search_ratio, held, k + 1), "query-lists"))
     sizes = placed.groupBy("list").agg(
         F.ceil(F.count_if(~F.col("is_query")) / BLOCK_VECTORS).cast("int").alias("vector_blocks"),
         F.ceil(F.count_if("is_query") / BLOCK_QUERIES).cast("int").alias("query_blocks")).where(
