@@ -1,4 +1,8 @@
-"""Exact duplicates by an extendible-hash index stored on shared files."""
+"""Exact duplicates by grouping equal texts.
+
+Grouping compares the texts.  Its results are stored in buckets of an extendible
+hash, where different texts with one key are chained, and looked up by key.
+"""
 
 from __future__ import annotations
 
