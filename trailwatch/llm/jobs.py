@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailwatch.llm import exact_duplicates, mixing, near_duplicates, nearest_vectors, packing, quality, secrets, toxicity, url_rules
+from trailwatch.llm import (exact_duplicates, fill_in_middle, fingerprints, mixing, near_duplicates, nearest_vectors, packing,
+                            quality, secrets, toxicity, url_rules)
 from trailwatch.llm.token_rollups import TokenRollup, count_tokens
 from trailwatch.session import scratch_path
 
@@ -73,3 +74,20 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one."""
     return nearest_vectors.nearest_vectors(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def fingerprinted_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The fingerprint of each document, and the class of documents with fingerprints like it."""
+    return fingerprints.fingerprint_classes(table(spark, folder, "documents"))
+
+
+def middle_last_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is cut for filling in its middle, with digests of the new text and of the one restored from it."""
+    cut = fill_in_middle.fill_in_middle(table(spark, folder, "documents"))
+    output, form = F.col("output"), F.col("form")
+    prefix, middle, _ = fill_in_middle.parts(output, form)
+    moved = form != "plain"
+    return cut.select("doc_id", "n", "form", F.when(moved, F.length(prefix)).cast("long").alias("prefix_chars"),
+                      F.when(moved, F.length(middle)).cast("long").alias("middle_chars"),
+                      F.sha2(output, 256).alias("output_sha256"),
+                      F.sha2(fill_in_middle.restored(output, form), 256).alias("restored_sha256"))
