@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailwatch.llm.graph import components
+from trailwatch.llm.graph import components, star_links
 from trailwatch.llm.shingles import shingle_sets
 from trailwatch.llm.tables import blocked_filter, possible_members, stored
 
@@ -122,8 +122,8 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     banded = firsts.select("doc_id", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).where("a < last")
-    families = components(banded.join(shared.select("band", "a"), "band").where("a < doc_id")
-                          .select("a", F.col("doc_id").alias("b")))
+    families = components(star_links(banded.join(shared.select("band", "a"), "band")
+                                     .groupBy(F.col("doc_id").alias("node")).agg(F.collect_set("a").alias("near"))))
 
     sizes = families.groupBy("component").agg(F.ceil(F.count("*") / block_documents).cast("int").alias("blocks"))
     members = stored(families.join(sizes, "component").select(
