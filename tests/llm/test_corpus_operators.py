@@ -177,7 +177,7 @@ def test_nearest_vectors_match_brute_force(spark):
     rows = [(i, [float(v) for v in row]) for i, row in enumerate(x)] + odd
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     found = nearest_vectors.nearest_vectors(table, F.col("vec_id") % 20 == 0, k=5, list_vectors=100, search_ratio=9.0,
-                                            copies=1).toPandas()
+                                            searched_lists=99, copies=1).toPandas()
     for i in range(0, 600, 20):
         scores = (x * x[i]).sum(axis=1)
         scores[i] = -np.inf

@@ -2,8 +2,9 @@
 
 Vectors are listed under their nearest centroids.  One that lies between
 several clusters is listed in each of them, so a query finds it from either
-side.  A query reads the lists whose centroids are nearly as close as its
-closest one, and further ones until they hold enough vectors.  Both compare themselves with every centroid, so none is missed.
+side.  A query reads a fixed number of lists, fewer if the further ones are much more distant than its
+closest one, and more only until they hold enough vectors.  So the work of a query
+does not grow with the number of lists.  Both compare themselves with every centroid, so none is missed.
 """
 
 from __future__ import annotations
@@ -19,9 +20,10 @@ from pyspark.sql import functions as F
 
 from trailwatch.llm.tables import stored
 
-LIST_VECTORS, MAX_LISTS, SAMPLED_VECTORS = 2_000, 4_096, 20_000
-COPIES, COPY_RATIO, SEARCH_RATIO = 4, 1.15, 1.06
-BLOCK_VECTORS, BLOCK_QUERIES = 4_000, 4_000
+LIST_VECTORS, MAX_LISTS, SAMPLED_VECTORS = 5_000, 4_096, 20_000
+#: A vector is listed twice when its second list is hardly further away, and a query reads at most eight lists.
+COPIES, COPY_RATIO, SEARCHED_LISTS, SEARCH_RATIO = 2, 1.005, 8, 1.15
+BLOCK_VECTORS, BLOCK_QUERIES = 8_000, 4_000
 
 
 def nearest_centroids(x: np.ndarray, centroids: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray]:
@@ -63,7 +65,7 @@ def fit_centroids(sample: np.ndarray, lists: int, seed: int = 0) -> np.ndarray:
 
 def _listed(batches: Iterator[pa.RecordBatch], centroids: np.ndarray, longest: float, wanted: int, ratio: float,
             held: np.ndarray | None = None, least: int = 0) -> Iterator[pa.RecordBatch]:
-    """The lists that hold a vector, or that a query reads: those up to ``ratio`` times as far as the closest.
+    """The lists that hold a vector, or that a query reads: of the ``wanted`` closest, those up to ``ratio`` times as far as the first.
 
     Queries are told how many vectors each list is the closest of (``held``), and
     read further lists until these numbers add up to ``least``.
@@ -81,9 +83,10 @@ def _listed(batches: Iterator[pa.RecordBatch], centroids: np.ndarray, longest: f
                 lifted = np.column_stack([x * (longest / length)[:, None], np.zeros(len(x))])
             else:
                 lifted = np.column_stack([x, np.sqrt(np.maximum(0, longest ** 2 - length ** 2))])
-            near, distance = nearest_centroids(lifted, centroids, wanted)
+            near, distance = nearest_centroids(lifted, centroids, len(centroids) if is_query else wanted)
             taken = distance <= ratio * distance[:, :1]
             if is_query:
+                taken[:, wanted:] = False
                 taken |= np.cumsum(held[near], axis=1) - held[near] < least
             of = pa.array(np.nonzero(taken)[0])
             yield pa.RecordBatch.from_arrays(
@@ -115,7 +118,7 @@ def _best_in_block(rows: pd.DataFrame, k: int) -> pd.DataFrame:
 def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding",
                     list_vectors: int = LIST_VECTORS, max_lists: int = MAX_LISTS,
                     sampled_vectors: int = SAMPLED_VECTORS, copies: int = COPIES, copy_ratio: float = COPY_RATIO,
-                    search_ratio: float = SEARCH_RATIO) -> DataFrame:
+                    searched_lists: int = SEARCHED_LISTS, search_ratio: float = SEARCH_RATIO) -> DataFrame:
     """(query_id, rank, vec_id, score): for each row where ``is_query`` holds, the ``k`` nearest others found.
 
     Score is the inner product in double precision; ties go to the smaller id.
@@ -155,7 +158,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, id_col: s
     held = np.zeros(len(centroids.value), np.int64)
     for row in filed.where("is_closest").groupBy("list").count().collect():  # a row per list, so max_lists at most
         held[row["list"]] = row["count"]
-    placed = filed.union(stored(lists(asked, max_lists, search_ratio, held, k + 1), "query-lists"))
+    placed = filed.union(stored(lists(asked, searched_lists, search_ratio, held, k + 1), "query-lists"))
     sizes = placed.groupBy("list").agg(
         F.ceil(F.count_if(~F.col("is_query")) / BLOCK_VECTORS).cast("int").alias("vector_blocks"),
         F.ceil(F.count_if("is_query") / BLOCK_QUERIES).cast("int").alias("query_blocks")).where(
