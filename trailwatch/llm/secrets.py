@@ -27,9 +27,10 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 
 _OPERATOR = re.compile(r"(?<![:=!<>])(?::=|=>|[:=])(?![:=])")
 _LITERAL = re.compile(r"""[ \t]*(?:"([^"\n]*)"|'([^'\n]*)'|(\$?\{?[A-Za-z0-9+/_.~=-]+\}?))""")
-# What stands between the colon and the literal of a typed declaration, such as str | None =
-_TYPE = r"""[&*]?(?:'\w+[ \t]+)?[A-Za-z_](?:[\w.]|::)*(?:[\[<][^=;"\n]{0,200}[\]>])?\??"""
-_TYPED = re.compile(rf"""[ \t]*{_TYPE}(?:[ \t]*\|[ \t]*{_TYPE}){{0,9}}(?:[ \t]+=(?![=>~])|=(?=[ \t]*["']))""")
+# From the colon of a typed declaration to its equals sign, such as str | None =
+_DECLARED = re.compile(r"""((?:[^=:;"\n]|::)*+)(?:(?<=[ \t])=(?![=>~])|=(?=[ \t]*["']))""")
+_BRACKET = re.compile(r"[\[\]<>]")
+_TYPE = re.compile(r"""[&*]?(?:'\w+[ \t]+)?[A-Za-z_](?:[\w.]|::)*\??""")
 _TYPE_NAME = re.compile(r"str|string|bytes|char|text|any|object|[A-Z]\w*[a-z]\w*")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # How surely a word of a name marks its value as secret.
@@ -55,6 +56,28 @@ def literal_weight(value: str) -> float:
     return min(1.0, bits / 4) * (1.0 if mixed else 0.6)
 
 
+def type_end(text: str, start: int) -> int:
+    """Where the literal of a typed declaration starts whose type starts at ``start``, or -1 if there is none.
+
+    A type ends before the next single colon, so each character is read once for all colons of a text.
+    """
+    declared = _DECLARED.match(text, start)
+    if not declared:
+        return -1
+    outside, depth, last = [], 0, 0
+    for bracket in _BRACKET.finditer(declared[1]):
+        if not depth:
+            outside.append(declared[1][last:bracket.start()])
+        depth += 1 if bracket[0] in "[<" else -1
+        last = bracket.end()
+        if depth < 0:
+            return -1
+    if depth:
+        return -1
+    outside.append(declared[1][last:])
+    return declared.end() if all(_TYPE.fullmatch(part.strip(" \t")) for part in "".join(outside).split("|")) else -1
+
+
 def named_literals(text: str) -> Iterator[tuple[str, str, int, int, bool, bool]]:
     """(name, value, start, end, quoted, defines) of every assignment in a text, in order.
 
@@ -62,7 +85,7 @@ def named_literals(text: str) -> Iterator[tuple[str, str, int, int, bool, bool]]
     its type may itself be a name, as in ``env: TOKEN="..."``, so that is paired
     with the literal too.  ``defines`` is false for names of types and for results of calls.
     """
-    type_end = -1
+    last_end = -1
     for operator in _OPERATOR.finditer(text):
         end = operator.start()
         while end and text[end - 1] in " \t\"'])":
@@ -70,11 +93,10 @@ def named_literals(text: str) -> Iterator[tuple[str, str, int, int, bool, bool]]
         start = end
         while start and (text[start - 1].isalnum() or text[start - 1] in "_-."):
             start -= 1
-        of_type = operator.end() == type_end and _TYPE_NAME.fullmatch(text, start, end)
-        typed = operator[0] == ":" and start < end and _TYPED.match(text, operator.end())
-        if typed:
-            type_end = typed.end()
-        literal = start < end and (typed and _LITERAL.match(text, typed.end()) or _LITERAL.match(text, operator.end()))
+        of_type = operator.end() == last_end and _TYPE_NAME.fullmatch(text, start, end)
+        typed = type_end(text, operator.end()) if operator[0] == ":" and start < end else -1
+        last_end = max(last_end, typed)
+        literal = start < end and (typed > 0 and _LITERAL.match(text, typed) or _LITERAL.match(text, operator.end()))
         if literal:
             group = literal.lastindex
             called = group == 3 and text.startswith(("(", "["), literal.end())
@@ -93,6 +115,20 @@ def assigned_secrets(text: str, threshold: float) -> list[tuple[int, str, int, f
     for name, *literal, defines in pairs:
         if defines:
             first.setdefault(name, literal)
+    ends = {}
+
+    def followed(literal: list) -> list:
+        """The literal that a name in the place of one stands for; every name is followed once."""
+        path = []
+        while not literal[3] and (source := literal[0].strip("${}")) in first:
+            known = source in ends
+            literal = ends.setdefault(source, first[source])
+            if known:
+                break
+            path.append(source)
+        ends.update(dict.fromkeys(path, literal))
+        return literal
+
     found = {}
     for name, *literal, defines in pairs:
         if not literal[3]:
@@ -101,10 +137,8 @@ def assigned_secrets(text: str, threshold: float) -> list[tuple[int, str, int, f
         if defines and (name not in latest or quoted or any(c.isdigit() for c in value)):
             latest[name] = literal
         weight = name_weight(name)
-        passed = set()
-        while weight and not quoted and (source := value.strip("${}")) in first and source not in passed:
-            passed.add(source)
-            value, start, end, quoted = first[source]
+        if weight:
+            value, start, end, quoted = followed(literal)
         score = weight * literal_weight(value)
         if score >= threshold:
             found[start, end] = max(score, found.get((start, end), 0.0))
@@ -126,7 +160,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     Kinds are assign (a secret name with a value of 6 or more characters), access
     (access key ids), hex (24 or more hexadecimal digits) and named (literals
     that reach ``threshold`` by their target names).  A null text has no spans.  The secrets
-    themselves are not returned.
+    themselves are not returned.  Rows that repeat an id are scanned each on their own.
     """
     def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.string()), ("end", pa.int32()),
