@@ -21,7 +21,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from trailwatch.llm.tables import stored
-from trailwatch.llm.tokens import default_vocabulary, encoding, read_ranks
+from trailwatch.llm.tokens import default_vocabulary, encoding, read_ranks, token_ids
 
 PIECES = ("doc_id long, piece int, start long, length long, ids_crc32 long, part int, nth long")
 
@@ -73,7 +73,7 @@ def _pieces(batches: Iterator[pa.RecordBatch], ranks: bytes, capacity: int) -> I
     for batch in batches:
         rows = []
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-            ids = np.append(encoder.encode_to_numpy(text.as_py() or "", allowed_special="all"), 0).astype("<u4")
+            ids = np.append(token_ids(encoder, text.as_py() or ""), 0).astype("<u4")
             n = len(ids)
             cuts = [0, *range(n % capacity or capacity, n + 1, capacity)] if n > capacity else [0, n]
             for piece, (start, stop) in enumerate(zip(cuts, cuts[1:], strict=False)):

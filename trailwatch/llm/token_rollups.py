@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailwatch.llm.tables import stored
-from trailwatch.llm.tokens import default_vocabulary, encoding, read_ranks
+from trailwatch.llm.tokens import default_vocabulary, encoding, read_ranks, token_ids
 from trailwatch.sources.snapshots import new_snapshot_path
 
 KEYS = ["source", "lang", "tokenizer"]
-LEDGER = "doc_id long, source string, lang string, tokenizer string, documents long, tokens long"
+TOTALS = "source string, lang string, tokenizer string, documents long, tokens long"
+LEDGER = f"doc_id long, {TOTALS}"
 
 
 def count_tokens(docs: DataFrame, vocabulary: str | None = None, id_col: str = "doc_id", text_col: str = "text",
@@ -31,7 +32,7 @@ def count_tokens(docs: DataFrame, vocabulary: str | None = None, id_col: str = "
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoding(ranks.value)
         for batch in batches:
-            tokens = [len(encoder.encode_to_numpy(text.as_py() or "", allowed_special="all")) for text in batch.column(3)]
+            tokens = [len(token_ids(encoder, text.as_py() or "")) for text in batch.column(3)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(tokens, pa.int64())],
                                              ["doc_id", "source", "lang", "tokens"])
 
@@ -44,30 +45,37 @@ def count_tokens(docs: DataFrame, vocabulary: str | None = None, id_col: str = "
 class TokenRollup:
     """Totals in a folder on shared storage, changed in batches.
 
-    Each batch has a folder of signed rows: +1 document and its tokens for an
-    insert, -1 and the tokens once counted for a delete, and both for a revised
-    text.  Totals are sums over batches, so batches may come in any order of
-    sources, and nothing already counted is read again to add to it.  A batch is
-    committed when its folder is complete; committing the same batch again changes nothing.
+    Each batch has signed rows: +1 document and its tokens for an insert, -1 and
+    the tokens once counted for a delete, and both for a revised text.  Their sums by source, language and
+    tokeniser are stored beside them, and totals add up these sums only.  A batch is
+    committed when its sums are complete; committing the same batch again changes nothing.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder.rstrip("/")
 
     def _complete(self, batch: str = "*") -> list[str]:
-        """Folders of complete attempts; one that broke off has no success marker and is never read."""
+        """The folder of each committed batch.
+
+        An attempt that broke off has no success marker and is never read.  Where two runs
+        have both finished a batch, the one that began first counts.
+        """
         jvm = self.spark.sparkContext._jvm
-        pattern = jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{batch}/*/_SUCCESS")
+        pattern = jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{batch}/*/totals/_SUCCESS")
         found = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
-        return sorted(f.getPath().getParent().toString() for f in found or [])
+        attempts = sorted((f.getPath().getParent().getParent().toString() for f in found or []), reverse=True)
+        return sorted({attempt.rpartition("/")[0]: attempt for attempt in attempts}.values())
 
     def committed(self, batch: str) -> bool:
         return bool(self._complete(batch))
 
+    def _read(self, part: str, columns: str) -> DataFrame:
+        paths = [f"{path}/{part}" for path in self._complete()]
+        return self.spark.read.schema(columns).parquet(*paths) if paths else self.spark.createDataFrame([], columns)
+
     def ledger(self) -> DataFrame:
         """All signed rows so far."""
-        paths = self._complete()
-        return self.spark.read.schema(LEDGER).parquet(*paths) if paths else self.spark.createDataFrame([], LEDGER)
+        return self._read("rows", LEDGER)
 
     def commit(self, batch: str, upserts: DataFrame | None = None, deletes: DataFrame | None = None) -> bool:
         """Apply a batch; False when it was committed before.
@@ -105,10 +113,15 @@ class TokenRollup:
                 F.col("touched_tokenizer").isNull() | (F.col("tokenizer") == F.col("touched_tokenizer"))), "left_semi")
             rows = rows.unionByName(old.select("doc_id", *KEYS, (-F.col("documents")).alias("documents"),
                                                (-F.col("tokens")).alias("tokens")))
-        rows.write.parquet(new_snapshot_path(f"{self.folder}/{batch}"))
+        attempt = new_snapshot_path(f"{self.folder}/{batch}")
+        rows.write.parquet(f"{attempt}/rows")
+        _summed(self.spark.read.schema(LEDGER).parquet(f"{attempt}/rows")).write.parquet(f"{attempt}/totals")
         return True
 
     def totals(self) -> DataFrame:
         """(source, lang, tokenizer, documents, tokens) of all committed batches, without empty groups."""
-        return self.ledger().groupBy(*KEYS).agg(
-            F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens")).where("documents != 0")
+        return _summed(self._read("totals", TOTALS)).where("documents != 0")
+
+
+def _summed(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*KEYS).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))

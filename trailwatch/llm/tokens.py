@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 
+import numpy as np
 import tiktoken
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 END_OF_TEXT = "<|endoftext|>"
 
+#: A run of blanks, of which only the last can belong to the word that follows.
+_BLANKS = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
+
 _LOADED: dict[bytes, tiktoken.Encoding] = {}
 
 
@@ -34,3 +39,21 @@ def encoding(ranks: bytes) -> tiktoken.Encoding:
         _LOADED[ranks] = tiktoken.Encoding("stored", pat_str=SPLIT, mergeable_ranks=by_bytes,
                                            special_tokens={END_OF_TEXT: len(by_bytes)})
     return _LOADED[ranks]
+
+
+def token_ids(encoder: tiktoken.Encoding, text: str) -> np.ndarray:
+    """The ids of a whole text.
+
+    The encoder's pattern fails on very long runs of blanks.  They are then cut out
+    and encoded on their own; all of a run but its last blank is one piece anyway.
+    """
+    try:
+        return encoder.encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        found, at = [], 0
+        for run in _BLANKS.finditer(text):
+            stop = run.end() - (run.end() < len(text))
+            found.append(encoder.encode_to_numpy(text[at:run.start()], allowed_special="all"))
+            found.append(np.array(encoder._encode_single_piece(text[run.start():stop]), np.uint32))
+            at = stop
+        return np.concatenate([*found, encoder.encode_to_numpy(text[at:], allowed_special="all")])
