@@ -83,7 +83,9 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     source, ordered by mix_order.  Rows with a null source are a source of their own;
     repeated rows count as often as they occur.  Columns of docs that are named like the new ones are replaced.
     """
-    rows = docs.withColumns({
+    own = {name: f"c{k}" for k, name in enumerate(docs.columns)}  # names that meet none of the working columns
+    id_col, text_col, source_col = own[id_col], own[text_col], own[source_col]
+    rows = docs.toDF(*own.values()).withColumns({
         "mix_source": F.coalesce(F.concat(F.lit("="), F.col(source_col).cast("string")), F.lit("")),
         "mix_tokens": F.greatest(F.lit(1), F.ceil(F.octet_length(F.coalesce(text_col, F.lit(""))) / 4)).cast("long")})
     sizes = stored(rows.groupBy("mix_source").agg(F.sum("mix_tokens").alias("held"), F.count("*").alias("rows")),
@@ -96,7 +98,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         plan = F.broadcast(plan)
 
     # The order of a pass is that of a hash.  Cells are equal ranges of it, so tokens can be summed cell by cell.
-    draw = F.shiftrightunsigned(F.xxhash64(F.col(id_col), F.col("mix_copy"), F.lit(seed)), 12)
+    draw = F.shiftrightunsigned(F.xxhash64(id_col, "mix_copy", F.lit(seed), F.when(F.col(id_col).isNull(), F.col(text_col))), 12)
     read = (rows.join(plan, "mix_source")
             .withColumn("mix_copy", F.explode(F.sequence(F.lit(1), F.col("mix_passes").cast("int"))))
             .withColumn("mix_order", draw)
@@ -110,4 +112,4 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
               .withColumn("mix_at", F.col("mix_before") + F.col("mix_upto") - F.col("mix_tokens"))
               .where(F.col("mix_at") < F.col("mix_part")))
     return placed.withColumn("mix_block", F.floor(F.col("mix_at") / F.col("mix_part") * blocks).cast("int")).select(
-        *[c for c in docs.columns if c not in ADDED], *ADDED)
+        *[F.col(c).alias(name) for name, c in own.items() if name not in ADDED], *ADDED)

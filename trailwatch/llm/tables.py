@@ -50,8 +50,8 @@ def possible_members(frame: DataFrame, key: Column, members: DataFrame, blocks:
     filter has at most ``blocks`` rows of 12 bytes, so it is safe to broadcast.
     """
     mask = mask_of(key)
-    return frame.join(F.broadcast(members), (block_of(key, blocks) == F.col("filter_block"))
-                      & (F.col("filter_mask").bitwiseAND(mask) == mask), "left_anti" if others else "left_semi")
+    return frame.join(F.broadcast(members), (block_of(key, blocks) == members["filter_block"])
+                      & (members["filter_mask"].bitwiseAND(mask) == mask), "left_anti" if others else "left_semi")
 
 
 def without_ids(frame: DataFrame, id_col: str, dropped: DataFrame) -> DataFrame:
