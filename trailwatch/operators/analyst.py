@@ -30,8 +30,8 @@ def _cap(limit: int, cap: int) -> int:
 # ---------------------------------------------------------------------------
 # Profiles
 
-def entity_activity(profiles: DataFrame, log: DataFrame) -> DataFrame:
-    """Profiles with ``first_seen`` and ``session_count`` from the clean log.
+def entity_activity(profiles: DataFrame, log: DataFrame, *more: str) -> DataFrame:
+    """Profiles with ``first_seen`` and ``session_count`` from the clean log, and the columns named in ``more``.
 
     Idle entities get NULL and 0; log entities without a profile add nothing.
     """
@@ -39,7 +39,7 @@ def entity_activity(profiles: DataFrame, log: DataFrame) -> DataFrame:
                                             F.count(F.lit(1)).alias("session_count"))
     return profiles.join(activity, "entity_id", "left").select(
         "entity_id", *schemas.PROFILE_COLUMNS, "first_seen",
-        F.coalesce("session_count", F.lit(0)).cast("long").alias("session_count"))
+        F.coalesce("session_count", F.lit(0)).cast("long").alias("session_count"), *more)
 
 
 def latest_updates(updates: DataFrame) -> DataFrame:

@@ -17,14 +17,13 @@ def evaluate(spark: SparkSession, run, labels: DataFrame, out_root: str) -> Data
 
     Detection measures the forest's outlier flag (prediction) and anomaly score
     (ranking) against ``label != normal``; test sessions without a label are
-    left out.  The classifier is measured on the true attacks among test rows.
+    scored and then left out.  The classifier is measured on the true attacks among test rows.
     The row, with dataset and coverage figures, is also written as JSON under
     a new folder of ``out_root``.
     """
     split = run.split
     test = run.features.join(split.filter(F.col("split") == "test").select("session_id"), "session_id")
-    test = test.join(labels.select("session_id", "label"), "session_id")
-    scored = score_sessions(test, run.detector).checkpoint()
+    scored = score_sessions(test, run.detector).join(labels.select("session_id", "label"), "session_id").checkpoint()
     pop = scored.select("session_id", "label", (F.col("label") != F.lit(vocab.NORMAL_LABEL)).cast("int").alias("truth"),
                         F.col("is_outlier").alias("predicted"), F.col("anomaly_score").alias("score"))
     sizes = split.agg(F.count_if(F.col("split") == "train").alias("n_train"),

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailwatch import vocab
 from trailwatch.operators.evaluation import attach_one_row
 from trailwatch.operators.ranking import global_row_number, global_running_sums
 from trailwatch.session import scratch_path
+from trailwatch.sources.snapshots import new_snapshot_path
 
 
 class MissingLabelsError(ValueError):
@@ -39,11 +40,16 @@ def unlabelled_sessions(log: DataFrame, labels: DataFrame) -> DataFrame:
     return log.select("session_id").join(labels.select("session_id"), "session_id", "left_anti")
 
 
-def require_labels(log: DataFrame, labels: DataFrame, sample: int = 20) -> None:
-    """Fail when any log session lacks a label; the error names some and the table that lists all of them."""
-    path = scratch_path(log.sparkSession, "unlabelled-sessions")
+def list_unlabelled(log: DataFrame, labels: DataFrame, root: str | None = None) -> tuple[DataFrame, str]:
+    """The list of all log sessions without a label, stored under ``root``, and its path."""
+    path = new_snapshot_path(root) if root else scratch_path(log.sparkSession, "unlabelled-sessions")
     unlabelled_sessions(log, labels).write.parquet(path)
-    missing = log.sparkSession.read.schema("session_id string").parquet(path)
+    return log.sparkSession.read.schema("session_id string").parquet(path), path
+
+
+def require_labels(log: DataFrame, labels: DataFrame, sample: int = 20, root: str | None = None) -> None:
+    """Fail when any log session lacks a label; the error names some and the table that lists all of them."""
+    missing, path = list_unlabelled(log, labels, root)
     head = [r.session_id for r in missing.orderBy("session_id").limit(sample).collect()]
     if head:
         raise MissingLabelsError(head, missing.count(), path)
@@ -69,6 +75,17 @@ def temporal_split(log: DataFrame, fraction: float = 0.7) -> DataFrame:
                            .otherwise(F.lit("test")))
 
 
+def label_counts_per_split(log: DataFrame, labels: DataFrame, fraction: float = 0.7) -> DataFrame:
+    """Sessions per split and label, with the attack rate among the labelled sessions of each split in percent."""
+    counts = (temporal_split(log.select("session_id", "timestamp"), fraction)
+              .join(labels.select("session_id", "label"), "session_id", "left")
+              .groupBy("split", "label").agg(F.count("*").alias("n")))
+    whole = Window.partitionBy("split")  # a row per label
+    labelled = F.sum(F.when(F.col("label").isNotNull(), F.col("n"))).over(whole)
+    attacks = F.sum(F.when(F.col("label") != F.lit(vocab.NORMAL_LABEL), F.col("n")).otherwise(0)).over(whole)
+    return counts.withColumn("anomaly_rate_pct", F.coalesce(F.round(100.0 * attacks / labelled, 2), F.lit(0.0)))
+
+
 def assign_session_ids(log: DataFrame) -> DataFrame:
     """Gapless chronological ids ``sess_0000000`` onward, in (timestamp, session_id) order."""
     ranked = global_row_number(log.select("session_id", "timestamp"),

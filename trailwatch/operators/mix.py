@@ -47,6 +47,16 @@ def candidate_episodes(spark: SparkSession, inputs: inj.InjectionInputs, count:
         "log_start", "log_end", "log_days")
 
 
+def inside_log(rows: DataFrame, facts: DataFrame) -> DataFrame:
+    """Episodes that run past the log's end begin whole days earlier; those too long for the log are left out."""
+    spans = attach_one_row(rows.groupBy("episode_id").agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last")),
+                           facts)
+    days = F.greatest(F.lit(0), F.ceil((epoch_micros("last") - epoch_micros("log_end")) / inj.DAY))
+    moved = spans.withColumn("back", days * inj.DAY).where(
+        epoch_micros("first") - F.col("back") >= epoch_micros("log_start")).select("episode_id", "back")
+    return rows.join(moved, "episode_id").withColumn("timestamp", inj.shift(F.col("timestamp"), -F.col("back"))).drop("back")
+
+
 def inject_attack_mix(spark: SparkSession, inputs: inj.InjectionInputs, rate: float = 0.02,
                       seed: int = inj.DEFAULT_SEED) -> DataFrame:
     """Every log row labelled ``normal`` plus whole injected episodes, added in episode order while the
@@ -54,8 +64,8 @@ def inject_attack_mix(spark: SparkSession, inputs: inj.InjectionInputs, rate: fl
 
     Candidate episodes are expanded in bulk, sized by a grouped count, and cut at
     the target with a distributed running sum over episode ids; more candidates
-    are drawn only if the first batch falls short.  Injected timestamps are kept
-    inside the log's span and injected session ids never take the log's form.
+    are drawn only if the first batch falls short.  Episodes lie
+    inside the log's span as a whole and injected session ids never take the log's form.
     """
     if not 0.0 < rate < 1.0:
         raise ValueError("rate must lie strictly between 0 and 1")
@@ -74,7 +84,7 @@ def inject_attack_mix(spark: SparkSession, inputs: inj.InjectionInputs, rate: fl
             part = inj.expand(p, eps, inputs, seed)
             rows = part if rows is None else rows.unionByName(part)
         checkpoint_root(spark)
-        rows = rows.checkpoint()
+        rows = inside_log(rows, inputs.facts).checkpoint()
         sizes = rows.groupBy("episode_id").agg(F.count(F.lit(1)).alias("size"))
         run = global_running_sums(sizes, [F.col("episode_id").asc()], {"c": F.col("size")})
         kept = run.filter(F.col("cum_c") - F.col("size") < target).select("episode_id", "total_c")
@@ -85,8 +95,6 @@ def inject_attack_mix(spark: SparkSession, inputs: inj.InjectionInputs, rate: fl
             raise ValueError(f"the profiles allow only {total} attack events of the {target} asked for")
         count *= 2
     rows = rows.join(kept.select("episode_id"), "episode_id", "left_semi")
-    rows = attach_one_row(rows, inputs.facts).withColumn(
-        "timestamp", F.least(F.greatest(F.col("timestamp"), F.col("log_start")), F.col("log_end")))
     rows = inj.ensure_unused_ips(rows, log, seed)
     injected = rows.select(
         F.format_string("sess_inj_%d_%d", F.col("episode_id"), F.col("step")).alias("session_id"),

@@ -16,10 +16,10 @@ from trailwatch import schemas, vocab
 from trailwatch.operators import analyst as an
 from trailwatch.operators import features as fx
 from trailwatch.sources import snapshots as snap
-from trailwatch.sources.tables import clean_log, quarantine
+from trailwatch.sources.tables import (clean_log, quarantine, read_access_log_csv, read_labels_csv, read_profiles_json,
+                                       write_csv)
 
 RESET, APPEND = "reset", "append"
-CSV_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 class DuplicateKeyError(ValueError):
@@ -168,16 +168,22 @@ def export_labelled_dataset(spark: SparkSession, log: DataFrame, labels: DataFra
     """
     folder = snap.new_snapshot_path(out_dir)
     full = labelled_log(log, labels)
-
-    def csv(df: DataFrame, name: str) -> None:
-        # Timestamps keep all six fractional digits; whole seconds are written with zeros.
-        df.write.option("header", True).option("timestampNTZFormat", CSV_TIMESTAMP).csv(f"{folder}/{name}")
-
-    csv(full.drop("label"), "log")
-    csv(full, "log_labelled")
-    csv(labels.join(log.select("session_id"), "session_id", "left_semi")
-        .select("session_id", "event_id", "entity_id", "label"), "labels")
-    csv(full.drop("label").orderBy("session_id").limit(sample_rows).coalesce(1), "sample")
+    write_csv(full.drop("label"), f"{folder}/log")
+    write_csv(full, f"{folder}/log_labelled")
+    write_csv(labels.join(log.select("session_id"), "session_id", "left_semi")
+        .select("session_id", "event_id", "entity_id", "label"), f"{folder}/labels")
+    write_csv(full.drop("label").orderBy("session_id").limit(sample_rows).coalesce(1), f"{folder}/sample")
     profiles_keyed(profiles).write.text(f"{folder}/profiles")
     spark.createDataFrame([], "value string").coalesce(1).write.text(f"{folder}/_SUCCESS")
     return full
+
+
+def load_handoff_files(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Load ``log`` and ``labels`` (CSV) and ``profiles`` (JSON) of a hand-off folder into the stored tables under ``root``.
+
+    Returns the stored events with their labels.  Events without entity, time or address are quarantined.
+    """
+    events = ingest_access_log(spark, read_access_log_csv(spark, f"{folder}/log"), root)
+    labels = ingest_ground_truth(spark, read_labels_csv(spark, f"{folder}/labels"), root)
+    ingest_entity_profiles(spark, read_profiles_json(spark, f"{folder}/profiles"), events, root)
+    return labelled_log(events, labels)

@@ -102,6 +102,11 @@ def assign_session_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     return lb.assign_session_ids(read_clean_log(spark, base_dir))
 
 
+def label_counts_per_split(spark: SparkSession, base_dir: str, fraction: float = 0.7) -> DataFrame:
+    """Sessions per label in the training and the test part, and each part's attack rate."""
+    return lb.label_counts_per_split(read_clean_log(spark, base_dir), read_labels(spark, base_dir), fraction)
+
+
 def attack_class_weights(spark: SparkSession, base_dir: str, fraction: float = 0.7) -> DataFrame:
     """Balancing weight per attack type over the training split's attacks."""
     log = read_clean_log(spark, base_dir)

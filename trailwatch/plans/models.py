@@ -26,7 +26,7 @@ from trailwatch.operators import labels as lb
 from trailwatch.operators import storage
 from trailwatch.operators.alerts import build_alerts as _build_alerts
 from trailwatch.operators.ranking import exact_quantile
-from trailwatch.session import work_root
+from trailwatch.session import stored, work_root
 from trailwatch.sources import snapshots as snap
 from trailwatch.sources.tables import read_clean_log, read_labels, read_table, source_fingerprint, table_path
 
@@ -81,8 +81,9 @@ def training_run(spark: SparkSession, base_dir: str, fraction: float = 0.7, num_
     train = rows.filter(F.col("split") == "train")
     detector = IsolationForest(num_trees=num_trees, seed=seed).fit(
         train.select("session_id", F.array(*fx.model_vector_columns()).alias("features")))
-    train_scores = detector.transform(train.select("session_id", F.array(*fx.model_vector_columns())
-                                                   .alias("features")))
+    train_scores = stored(detector.transform(train.select("session_id", F.array(*fx.model_vector_columns())
+                                                          .alias("features"))).select("session_id", "anomaly_score"),
+                          "training-scores")
     stats = train_scores.agg(F.min("anomaly_score").alias("lo"), F.max("anomaly_score").alias("hi")).first()
     threshold = exact_quantile(train_scores, F.col("anomaly_score"), 1.0 - detector.params["contamination"]) \
         .first()["quantile"]
@@ -236,16 +237,29 @@ def build_alerts(spark: SparkSession, base_dir: str, out_root: str | None = None
 def train_and_evaluate(spark: SparkSession, base_dir: str, unlabelled: str = "fail") -> DataFrame:
     """Fit on the training split and measure both models on the held-out rows; one summary row.
 
-    ``unlabelled="fail"`` stops with the list of sessions lacking a label;
-    ``"exclude"`` leaves those sessions out of the evaluation instead.
+    The list of sessions without a label is always stored.  ``unlabelled="fail"`` stops if it
+    holds any; with ``"exclude"`` they are scored, but left out of all metrics.
     """
     from trailwatch.operators.evaluate_run import evaluate
 
-    labels = read_labels(spark, base_dir)
-    if unlabelled == "fail":
-        lb.require_labels(feature_table(spark, base_dir), labels)
-    elif unlabelled != "exclude":
+    if unlabelled not in ("fail", "exclude"):
         raise ValueError("unlabelled must be 'fail' or 'exclude'")
+    labels = read_labels(spark, base_dir)
+    check = lb.require_labels if unlabelled == "fail" else lb.list_unlabelled
+    check(feature_table(spark, base_dir), labels, root=f"{work_root(spark, base_dir)}/unlabelled")
     run = training_run(spark, base_dir)
     return evaluate(spark, run, labels, f"{work_root(spark, base_dir)}/evaluation")
 
+
+def tune_contamination(spark: SparkSession, base_dir: str, contaminations: tuple[float, ...] = (0.01, 0.02, 0.05)) -> DataFrame:
+    """Per outlier share and label, how many held-out sessions a threshold at that share would flag."""
+    run = training_run(spark, base_dir)
+    scores = stored(run.detector.transform(run.model_rows(run.features)).select("session_id", "anomaly_score").join(
+        run.split.select("session_id", "split"), "session_id"), "split-scores")
+    train, test = (scores.where(F.col("split") == part) for part in ("train", "test"))
+    limits = [(c, exact_quantile(train, F.col("anomaly_score"), 1.0 - c).first()["quantile"]) for c in contaminations]
+    tried = F.explode(F.array(*[F.struct(F.lit(c).alias("contamination"), F.lit(limit).alias("limit")) for c, limit in limits]))
+    return (test.join(read_labels(spark, base_dir).select("session_id", "label"), "session_id")
+            .select("label", "anomaly_score", tried.alias("tried")).groupBy("tried.contamination", "label")
+            .agg(F.count("*").alias("n"), F.count_if(F.col("anomaly_score") > F.col("tried.limit")).alias("flagged"))
+            .withColumn("flag_rate_pct", F.round(100.0 * F.col("flagged") / F.col("n"), 1)))

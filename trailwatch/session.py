@@ -7,7 +7,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -56,6 +56,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/trailwatch/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """``frame`` written once under the checkpoint root and read back.
+
+    Later steps then read files instead of repeating the work, also after an
+    executor is lost.
+    """
+    path = scratch_path(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def work_root(spark: SparkSession, base_dir: str) -> str:
     """Where derived tables and models of one input folder are kept, under the checkpoint folder."""
     digest = hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:16]

@@ -25,8 +25,8 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def normalized_result(col: Column | str = "auth_result") -> Column:
-    """``auth_result`` trimmed and lower-cased."""
-    return F.lower(F.trim(F.col(col) if isinstance(col, str) else col))
+    """``auth_result`` lower-cased, without the white space around it."""
+    return F.lower(F.trim(F.col(col) if isinstance(col, str) else col, F.lit(" \t\n\v\f\r")))
 
 
 def is_failure(col: Column | str = "auth_result") -> Column:
@@ -130,13 +130,32 @@ def read_labels(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Raw hand-off files
 
+#: Stands for quoted empty text while a file is read, to tell it from a missing value.
+_EMPTY = "\ue000empty\ue000"
+#: Text keeps its quotes, line breaks and outer blanks.  Line breaks mean that one task reads a whole file, so write many.
+CSV_OPTIONS = {"header": True, "quote": '"', "escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False,
+               "ignoreTrailingWhiteSpace": False}
+CSV_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
+
+def write_csv(rows: DataFrame, path: str) -> None:
+    """CSV with a header; missing values are empty and empty text is quoted.  Timestamps have six fractional digits."""
+    rows.write.options(**CSV_OPTIONS, timestampNTZFormat=CSV_TIMESTAMP).csv(path)
+
+
+def _read_csv(spark: SparkSession, path: str, columns: T.StructType) -> DataFrame:
+    """All columns as text."""
+    raw = spark.read.schema(T.StructType([T.StructField(f.name, T.StringType()) for f in columns])).options(
+        **CSV_OPTIONS, multiLine=True, emptyValue=_EMPTY, mode="FAILFAST").csv(path)
+    return raw.select(*[F.when(F.col(c) == _EMPTY, "").otherwise(F.col(c)).alias(c) for c in raw.columns])
+
+
 def read_access_log_csv(spark: SparkSession, path: str) -> DataFrame:
     """The 19-column log from CSV with a header, under the declared schema.
 
     Timestamps with and without fractional seconds both parse, to the microsecond.
     """
-    text = T.StructType([T.StructField(f.name, T.StringType()) for f in schemas.ACCESS_LOG.fields])
-    raw = spark.read.schema(text).option("header", True).option("mode", "PERMISSIVE").csv(path)
+    raw = _read_csv(spark, path, schemas.ACCESS_LOG)
     return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) if f.name != "timestamp"
                         else F.to_timestamp_ntz(F.col("timestamp")).alias("timestamp")
                         for f in schemas.ACCESS_LOG.fields])
@@ -144,7 +163,7 @@ def read_access_log_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def read_labels_csv(spark: SparkSession, path: str) -> DataFrame:
     """The four-column ground-truth file from CSV with a header."""
-    return spark.read.schema(schemas.LABELS).option("header", True).csv(path)
+    return _read_csv(spark, path, schemas.LABELS)
 
 
 def read_profiles_json(spark: SparkSession, path: str, whole_document: bool = False) -> DataFrame:
