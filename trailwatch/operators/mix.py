@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trailwatch import schemas, vocab
@@ -49,12 +49,13 @@ def candidate_episodes(spark: SparkSession, inputs: inj.InjectionInputs, count:
 
 def inside_log(rows: DataFrame, facts: DataFrame) -> DataFrame:
     """Episodes that run past the log's end begin whole days earlier; those too long for the log are left out."""
-    spans = attach_one_row(rows.groupBy("episode_id").agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last")),
-                           facts)
-    days = F.greatest(F.lit(0), F.ceil((epoch_micros("last") - epoch_micros("log_end")) / inj.DAY))
-    moved = spans.withColumn("back", days * inj.DAY).where(
-        epoch_micros("first") - F.col("back") >= epoch_micros("log_start")).select("episode_id", "back")
-    return rows.join(moved, "episode_id").withColumn("timestamp", inj.shift(F.col("timestamp"), -F.col("back"))).drop("back")
+    episode = Window.partitionBy("episode_id")
+    spans = attach_one_row(rows.withColumns({"_first": F.min("timestamp").over(episode),
+                                             "_last": F.max("timestamp").over(episode)}), facts)
+    days = F.greatest(F.lit(0), F.ceil((epoch_micros("_last") - epoch_micros("log_end")) / inj.DAY))
+    fits = spans.withColumn("_back", days * inj.DAY).where(
+        epoch_micros("_first") - F.col("_back") >= epoch_micros("log_start"))
+    return fits.withColumn("timestamp", inj.shift(F.col("timestamp"), -F.col("_back"))).select(*rows.columns)
 
 
 def inject_attack_mix(spark: SparkSession, inputs: inj.InjectionInputs, rate: float = 0.02,
