@@ -251,13 +251,16 @@ def ip_window_features(log: DataFrame, window_seconds: int = vocab.IP_WINDOW_SEC
 # ---------------------------------------------------------------------------
 # Row flags and compressed forms
 
-def event_flags(log: DataFrame) -> DataFrame:
-    return log.select(
-        "session_id",
+def flag_columns() -> list[Column]:
+    return [
         is_failure().cast("int").alias("auth_failure_flag"),
         F.coalesce(F.col("resource_accessed").isin(*vocab.SENSITIVE_RESOURCES), F.lit(False))
         .cast("int").alias("resource_sensitive_flag"),
-    )
+    ]
+
+
+def event_flags(log: DataFrame) -> DataFrame:
+    return log.select("session_id", *flag_columns())
 
 
 def log_columns() -> list[Column]:
