@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailwatch.operators import features as fx
+from trailwatch.operators.commands import command_surprise as surprise_of_commands
+from trailwatch.operators.labels import temporal_split
 from trailwatch.operators.ranking import global_row_number
 from trailwatch.session import checkpoint_root
 from trailwatch.sources.tables import read_clean_log
@@ -106,6 +108,12 @@ def new_device_rule(spark: SparkSession, base_dir: str) -> DataFrame:
     return fx.new_device_rule(read_clean_log(spark, base_dir))
 
 
+def command_surprise(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How unusual the commands of each later session are, against the earlier 70 % of the log."""
+    rows = temporal_split(read_clean_log(spark, base_dir))
+    return surprise_of_commands(rows.where("split = 'train'"), rows.where("split = 'test'"))
+
+
 def new_device_travel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rule hits with the travel they imply, fastest first.
 
