@@ -52,10 +52,10 @@ CRAWL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("exampl
                ("org", "/fr/", "allow")]
 
 
-def crawl_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each crawled page's address is allowed or blocked, and the rule that says so."""
+def crawl_verdicts(spark: SparkSession, folder: str, blocked: DataFrame | None = None) -> DataFrame:
+    """Whether each crawled page is allowed or blocked, by the crawl's rules or else by a list of single addresses."""
     rules = spark.createDataFrame(CRAWL_RULES, "host string, path string, verdict string")
-    return url_rules.judge_urls(table(spark, folder, "pages"), rules)
+    return url_rules.judge_urls(table(spark, folder, "pages"), rules, blocked=blocked)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
