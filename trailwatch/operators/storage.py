@@ -110,28 +110,29 @@ def _feature_params(entity_window_seconds: int, ip_window_seconds: int) -> dict:
     return {"entity_window_seconds": int(entity_window_seconds), "ip_window_seconds": int(ip_window_seconds)}
 
 
-def stored_features_fresh(spark: SparkSession, path: str, log: DataFrame, params: dict) -> bool:
-    """Whether a stored feature snapshot has the log's (session_id, event_id) pairs and the same windows."""
-    meta_path = f"{path}/_params"
-    if not snap.path_exists(spark, meta_path):
-        return False
-    stored_params = json.loads(spark.read.text(meta_path).first()[0])
-    if stored_params != params:
-        return False
-    from trailwatch.operators.labels import feature_freshness
+def session_digest(log: DataFrame) -> dict:
+    """Number of sessions and two sums of hashes of their (session_id, event_id) pairs, in whatever order they come."""
+    sums = [F.sum(F.xxhash64("session_id", "event_id", F.lit(k)).cast("decimal(38,0)")) for k in range(2)]
+    sessions, *pairs = log.agg(F.count("*"), *sums).first()
+    return {"sessions": sessions, "pairs": [str(s) for s in pairs]}
+
+
+def stored_features_fresh(spark: SparkSession, path: str, params: dict) -> bool:
+    """Whether a stored feature snapshot was built with ``params``: the same windows and digest of sessions.
 
-    decision = feature_freshness(log.select("session_id", "event_id"),
-                                spark.read.parquet(f"{path}/table").select("session_id", "event_id")).first()
-    return bool(decision["fresh"])
+    These are kept beside the table, so none of its rows are read.
+    """
+    meta_path = f"{path}/_params"
+    return snap.path_exists(spark, meta_path) and json.loads(spark.read.text(meta_path).first()[0]) == params
 
 
 def build_feature_table(spark: SparkSession, log: DataFrame, root: str,
                         entity_window_seconds: int = vocab.ENTITY_WINDOW_SECONDS,
                         ip_window_seconds: int = vocab.IP_WINDOW_SECONDS) -> DataFrame:
     """The stored per-session feature table, rebuilt as a new snapshot unless the latest one is fresh."""
-    params = _feature_params(entity_window_seconds, ip_window_seconds)
+    params = _feature_params(entity_window_seconds, ip_window_seconds) | session_digest(log)
     latest = snap.latest_snapshot(spark, root)
-    if latest is not None and stored_features_fresh(spark, latest, log, params):
+    if latest is not None and stored_features_fresh(spark, latest, params):
         return spark.read.parquet(f"{latest}/table")
     path = snap.new_snapshot_path(root)
     table = fx.feature_matrix(log, entity_window_seconds, ip_window_seconds)

@@ -103,7 +103,8 @@ def stored_clean_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """The clean log of ``base_dir``, written once per version of its access log and then reused.
 
     Each build is a new snapshot tagged with a fingerprint of the input files;
-    a snapshot is reused only while the fingerprint matches.
+    a snapshot is reused only while the fingerprint matches.  Rows are stored by entity and time, in ranges
+    of even size, so that looking up an entity skips nearly all files and a busy entity fills several.
     """
     from trailwatch.session import work_root
     from trailwatch.sources import snapshots as snap
@@ -114,7 +115,9 @@ def stored_clean_log(spark: SparkSession, base_dir: str) -> DataFrame:
         if path.endswith(f"-{tag[:16]}"):
             return spark.read.schema(schemas.ACCESS_LOG).parquet(path)
     path = f"{snap.new_snapshot_path(root)}-{tag[:16]}"
-    clean_log(read_table(spark, base_dir, "access_events")).write.mode("errorifexists").parquet(path)
+    order = ("entity_id", "timestamp", "session_id")
+    log = clean_log(read_table(spark, base_dir, "access_events")).repartitionByRange(*order).sortWithinPartitions(*order)
+    log.write.mode("errorifexists").parquet(path)
     return spark.read.schema(schemas.ACCESS_LOG).parquet(path)
 
 
