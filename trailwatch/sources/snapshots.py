@@ -23,16 +23,16 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def snapshots(spark: SparkSession, root: str, prefix: str = PREFIX) -> list[str]:
+def snapshots(spark: SparkSession, root: str, prefix: str = PREFIX, start: str = "") -> list[str]:
     """Complete snapshots under ``root`` (those with a ``_SUCCESS`` marker), oldest first.
 
-    ``prefix`` leaves out folders of other names before their markers are looked up.
+    ``prefix`` leaves out folders of other names, and ``start`` those that sort before it, before their markers are looked up.
     """
     fs, p = _fs(spark, root)
     if not fs.exists(p):
         return []
     names = sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()
-                   and s.getPath().getName().startswith(prefix))
+                   and s.getPath().getName().startswith(prefix) and s.getPath().getName() >= start)
     out = []
     for n in names:
         marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{n}/_SUCCESS")
@@ -60,6 +60,19 @@ def batch_prefix(batch_id: int) -> str:
     return f"{PREFIX}{batch_id:012d}"
 
 
+def batch_of(path: str) -> int:
+    """The micro-batch that a snapshot named by :func:`batch_prefix` belongs to."""
+    return int(path.rsplit("/", 1)[1].removeprefix(PREFIX).split("-")[0])
+
+
+def stored_bytes(spark: SparkSession, paths: list[str]) -> int:
+    total = 0
+    for path in paths:
+        fs, p = _fs(spark, path)
+        total += fs.getContentSummary(p).getLength()
+    return total
+
+
 def store_batch(frame: DataFrame, root: str, batch_id: int) -> tuple[str, bool]:
     """The snapshot that holds ``frame`` for a micro-batch, and whether this call wrote it.
 
