@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -47,6 +48,20 @@ def test_ip_window_boundaries_and_distinct_entities(spark):
     assert by_id(out, "ip_recent_failure_count") == {"s1": 0, "s2": 1, "s3": 2, "s4": 0, "s5": 0}
 
 
+def test_ip_counts_equal_a_direct_count_over_many_time_buckets(spark):
+    """A three-second window makes buckets of 24 seconds, so frames, runs and ties often cross their borders."""
+    rng = random.Random(8)
+    rows = [(f"s{i:03d}", rng.choice("ABCD"), rng.choice(["1.1.1.1", "2.2.2.2"]), rng.randrange(0, 480) / 2,
+             rng.choice(["success", "failure"]), None) for i in range(600)]
+    got = {r["session_id"]: tuple(r)[1:] for r in fx.ip_window_features(log_rows(spark, rows), 3).collect()}
+    plain = {r["session_id"]: tuple(r)[1:] for r in fx.ip_event_counts(log_rows(spark, rows), 3).collect()}
+    for session, _, ip, at, _, _ in rows:
+        frame = [r for r in rows if r[2] == ip and (r[3], r[0]) < (at, session) and r[3] >= at - 3]
+        failed = sum(r[4] == "failure" for r in frame)
+        assert got[session] == (len(frame), failed, len({r[1] for r in frame}))
+        assert plain[session] == (len(frame), failed)
+
+
 def test_entity_frame_includes_rows_exactly_five_days_old(spark):
     day = 86400
     rows = [(f"s{i}", "E", f"10.0.0.{i}", i * 60, "success", None) for i in range(5)]

@@ -18,6 +18,17 @@ def test_feature_matrix_has_no_python_and_no_single_partition(spark, sf_dir):
     assert "SinglePartition" not in plan
 
 
+def test_feature_matrix_shuffles_little_without_broadcasts(spark, sf_dir):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        log = read_clean_log(spark, sf_dir)
+        assert physical_plan(fx.feature_matrix(log)).count("Exchange hashpartitioning") <= 10
+        assert physical_plan(fx.ip_event_counts(log)).count("Exchange hashpartitioning") == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_entity_lookup_filter_reaches_the_scan(spark, sf_dir):
     plan = physical_plan(analyst.entity_history(spark, sf_dir, entity_id="dev_0000000"))
     assert "EqualTo(entity_id,dev_0000000)" in plan

@@ -25,6 +25,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trailwatch.session import stored
+
 EULER_GAMMA = 0.5772156649
 _MASK64 = np.uint64(0xFFFFFFFFFFFFFFFF)
 
@@ -255,6 +257,17 @@ class IsolationForest:
                                             "n_train": n})
 
 
+def fit_detector(rows: DataFrame, num_trees: int = 300, seed: int = 42) -> IsolationForestModel:
+    """A forest fitted on ``rows``, with the outlier threshold and the range of their own scores."""
+    from trailwatch.operators.ranking import exact_quantile
+
+    detector = IsolationForest(num_trees=num_trees, seed=seed).fit(rows)
+    scores = stored(detector.transform(rows).select("session_id", "anomaly_score"), "training-scores")
+    span = scores.agg(F.min("anomaly_score").alias("lo"), F.max("anomaly_score").alias("hi")).first()
+    threshold = exact_quantile(scores, F.col("anomaly_score"), 1.0 - detector.params["contamination"]).first()["quantile"]
+    return detector.with_params(threshold=float(threshold), train_min=float(span["lo"]), train_max=float(span["hi"]))
+
+
 def risk_from_score(score: Column, lo: Column, hi: Column, clip: bool = False) -> Column:
     """100 x (score - lo) / max(hi - lo, 1e-9), optionally clipped to 0-100."""
     r = F.lit(100.0) * (score - lo) / F.greatest(hi - lo, F.lit(1e-9))

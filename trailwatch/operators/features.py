@@ -17,12 +17,15 @@ single task, and every sum over the frame is exact.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailwatch import vocab
 from trailwatch.functions.columns import epoch_micros, haversine_km, safe_log1p
-from trailwatch.operators.sequence import DEFAULT_BUCKET_MICROS, first_occurrence, neighbours, trailing_sums
+from trailwatch.operators.sequence import (DEFAULT_BUCKET_MICROS, first_occurrence, near_neighbours, neighbours,
+                                           recent_sums, trailing_sums)
 from trailwatch.sources.tables import is_failure
 
 US = "_us"
@@ -78,36 +81,27 @@ def peer_group_stats(log: DataFrame) -> DataFrame:
     )
 
 
-def entity_peer_baseline(log: DataFrame, peers: DataFrame) -> DataFrame:
-    """Per entity, the peer baseline of the type on its first row, or the defaults."""
-    log = with_micros(log)
-    first_type = log.groupBy("entity_id").agg(
-        F.min(F.struct(F.col(US), F.col("session_id"), F.col("entity_type"))).alias("_f")
-    ).select("entity_id", F.col("_f.entity_type").alias("_first_type"))
+def _with_peer_baseline(rows: DataFrame, peers: DataFrame) -> DataFrame:
+    """``rows`` with the peer baseline of the type on their entity's first row, or the defaults."""
+    defaults = {"peer_hour_mean": vocab.DEFAULT_PEER_HOUR[0], "peer_hour_std": vocab.DEFAULT_PEER_HOUR[1],
+                "peer_duration_mean": vocab.DEFAULT_PEER_DURATION[0], "peer_duration_std": vocab.DEFAULT_PEER_DURATION[1],
+                "peer_failure_rate": vocab.DEFAULT_PEER_FAILURE_RATE}
     # The peer table has one row per entity type, a handful of rows.
-    joined = first_type.join(F.broadcast(peers.withColumnRenamed("entity_type", "_first_type")),
-                             "_first_type", "left")
-    matched = F.col("peer_hour_mean").isNotNull() | F.col("peer_hour_std").isNotNull()
-    return joined.select(
-        "entity_id",
-        F.when(matched, F.col("peer_hour_mean")).otherwise(F.lit(vocab.DEFAULT_PEER_HOUR[0])).alias("b_hour_mean"),
-        F.when(matched, F.col("peer_hour_std")).otherwise(F.lit(vocab.DEFAULT_PEER_HOUR[1])).alias("b_hour_std"),
-        F.when(matched, F.col("peer_duration_mean")).otherwise(F.lit(vocab.DEFAULT_PEER_DURATION[0])).alias("b_dur_mean"),
-        F.when(matched, F.col("peer_duration_std")).otherwise(F.lit(vocab.DEFAULT_PEER_DURATION[1])).alias("b_dur_std"),
-        F.when(matched, F.col("peer_failure_rate")).otherwise(F.lit(vocab.DEFAULT_PEER_FAILURE_RATE)).alias("b_fail"),
-    )
+    known = F.broadcast(peers.select(F.col("entity_type").alias("_peer_type"), *defaults))
+    return rows.join(known, F.col("opening.entity_type") == F.col("_peer_type"), "left").withColumns(
+        {c: F.when(F.col("_peer_type").isNotNull(), F.col(c)).otherwise(F.lit(value)) for c, value in defaults.items()})
 
 
 # ---------------------------------------------------------------------------
 # Entity pass
 
-def entity_window_sums(log: DataFrame, window_seconds: int = vocab.ENTITY_WINDOW_SECONDS,
-                       bucket_micros: int = DEFAULT_BUCKET_MICROS) -> DataFrame:
+def entity_window_sums(log: DataFrame, window_seconds: int = vocab.ENTITY_WINDOW_SECONDS, **more: Sequence[str]) -> DataFrame:
     """Exact sums over each row's trailing entity frame.
 
     Returns ``session_id`` with the frame's row count ``n``, failures ``fails``,
     minute-of-day sum and sum of squares, and the count, sum and sum of squares
-    of non-null durations (as decimals, so no precision is lost).
+    of non-null durations (as decimals, so no precision is lost).  ``more`` are the
+    ``carry``, ``previous`` and ``opening`` columns of :func:`trailing_sums`.
     """
     log = with_micros(log)
     dur = F.coalesce(F.col("session_duration").cast("decimal(18,3)"), F.lit(0).cast("decimal(18,3)"))
@@ -120,10 +114,8 @@ def entity_window_sums(log: DataFrame, window_seconds: int = vocab.ENTITY_WINDOW
         "ds": dur,
         "ds2": (dur * dur).cast("decimal(38,6)"),
     }
-    rows = log.select("session_id", "entity_id", US, *[v.alias(f"_v_{k}") for k, v in values.items()])
-    sums = trailing_sums(rows, ["entity_id"], US, "session_id", window_seconds * SECOND,
-                         {k: F.col(f"_v_{k}") for k in values})
-    return sums.select("session_id", *[F.col(f"trail_{k}").alias(k) for k in values])
+    sums = trailing_sums(log, ["entity_id"], US, "session_id", window_seconds * SECOND, values, **more)
+    return sums.withColumnsRenamed({f"trail_{k}": k for k in values})
 
 
 def _pop_std(n: Column, s: Column, s2: Column) -> Column:
@@ -135,47 +127,60 @@ def _pop_std(n: Column, s: Column, s2: Column) -> Column:
 
 
 def entity_window_features(log: DataFrame, window_seconds: int = vocab.ENTITY_WINDOW_SECONDS,
-                           peers: DataFrame | None = None,
-                           bucket_micros: int = DEFAULT_BUCKET_MICROS) -> DataFrame:
+                           peers: DataFrame | None = None) -> DataFrame:
     """Cold start, hour and duration z-scores and rolling failure rate per session.
 
     ``peers`` is a peer_group_stats table; by default it is computed from ``log``.
     Pass a frozen one to score new data against a training-time baseline.
     """
     log = with_micros(log)
-    peers = peer_group_stats(log) if peers is None else peers
-    baseline = entity_peer_baseline(log, peers)
-    sums = entity_window_sums(log, window_seconds, bucket_micros)
-    rows = log.select("session_id", "entity_id", "timestamp", "session_duration").join(sums, "session_id")
-    rows = rows.join(baseline, "entity_id", "left")
+    rows = entity_window_sums(log, window_seconds, carry=["timestamp", "session_duration"], opening=["entity_type"])
+    rows = _with_peer_baseline(rows, peer_group_stats(log) if peers is None else peers)
+    return rows.select("session_id", *_window_columns())
+
+
+def entity_features(log: DataFrame, window_seconds: int = vocab.ENTITY_WINDOW_SECONDS,
+                    peers: DataFrame | None = None, carry: Sequence[str] = (), uses: DataFrame | None = None) -> DataFrame:
+    """All features by entity in one pass over the log, with the columns of it named in ``carry``.
+
+    Where ``log`` is costly to compute, ``uses`` may name a table of the same sessions to find first uses in.
+    """
+    log = with_micros(log)
+    needed = dict.fromkeys([*carry, "timestamp", "session_duration", US, "geo_lat", "geo_lon"])
+    rows = entity_window_sums(log, window_seconds, carry=list(needed), previous=["geo_lat", "geo_lon"], opening=["entity_type"])
+    rows = _with_peer_baseline(rows, peer_group_stats(log) if peers is None else peers)
+    rows = rows.select("session_id", *carry, *_window_columns(), *_travel_columns())
+    return _with_novelty(rows, log if uses is None else uses)
 
+
+def _window_columns() -> list[Column]:
+    """The features that compare a session with its entity's trailing sums, or with its peers."""
     n = F.col("n")
     cold = n < vocab.COLD_START_MIN_SESSIONS
     x_hour = F.hour("timestamp") + F.minute("timestamp") / 60.0
     own_hour_mean = F.col("hm").cast("double") / n / 60.0
     own_hour_std = F.greatest(_pop_std(n, F.col("hm"), F.col("hm2")) / 60.0, F.lit(1.0))
-    hour_mean = F.when(cold, F.col("b_hour_mean")).otherwise(own_hour_mean)
-    hour_std = F.when(cold, F.col("b_hour_std")).otherwise(own_hour_std)
+    hour_mean = F.when(cold, F.col("peer_hour_mean")).otherwise(own_hour_mean)
+    hour_std = F.when(cold, F.col("peer_hour_std")).otherwise(own_hour_std)
     hour_z = F.abs(x_hour - hour_mean) / hour_std
 
     dn = F.col("dn")
     use_peer_dur = cold | (dn == 0)
     own_dur_mean = F.col("ds").cast("double") / dn
     own_dur_std = F.greatest(_pop_std(dn, F.col("ds"), F.col("ds2")), F.lit(1.0))
-    dur_mean = F.when(use_peer_dur, F.col("b_dur_mean")).otherwise(own_dur_mean)
-    dur_std = F.when(use_peer_dur, F.col("b_dur_std")).otherwise(own_dur_std)
+    dur_mean = F.when(use_peer_dur, F.col("peer_duration_mean")).otherwise(own_dur_mean)
+    dur_std = F.when(use_peer_dur, F.col("peer_duration_std")).otherwise(own_dur_std)
     dur_z = F.abs(F.col("session_duration") - dur_mean) / dur_std
 
-    fail_rate = F.when(n > 0, F.col("fails").cast("double") / n).otherwise(F.col("b_fail"))
-    return rows.select(
-        "session_id",
+    fail_rate = F.when(n > 0, F.col("fails").cast("double") / n).otherwise(F.col("peer_failure_rate"))
+    return [
         n.alias("prior_session_count"),
         cold.cast("int").alias("is_cold_start"),
         hour_z.alias("hour_zscore"),
         (hour_z > vocab.OFF_HOURS_Z).cast("int").alias("off_hours_flag"),
         dur_z.alias("duration_zscore"),
         fail_rate.alias("rolling_failure_rate"),
-    )
+    ]
 
 
 def novelty_flags(log: DataFrame) -> DataFrame:
@@ -184,68 +189,62 @@ def novelty_flags(log: DataFrame) -> DataFrame:
     Seen values never expire and failed attempts count as seen.  A NULL resource
     matches an earlier NULL; a NULL fingerprint is never new and marks nothing.
     """
-    log = with_micros(log)
-    rows = log.select("session_id", "entity_id", "resource_accessed", "device_fingerprint", US)
-    new_res = first_occurrence(rows, ["entity_id", "resource_accessed"], US, "session_id", "new_resource_flag")
-    new_dev = first_occurrence(rows.filter(F.col("device_fingerprint").isNotNull()),
-                               ["entity_id", "device_fingerprint"], US, "session_id", "new_device_flag")
-    return (
-        rows.select("session_id")
-        .join(new_res, "session_id", "left")
-        .join(new_dev, "session_id", "left")
-        .select("session_id",
-                F.coalesce("new_resource_flag", F.lit(0)).alias("new_resource_flag"),
-                F.coalesce("new_device_flag", F.lit(0)).alias("new_device_flag"))
-    )
+    return _with_novelty(log.select("session_id"), log)
+
+
+def _with_novelty(rows: DataFrame, log: DataFrame) -> DataFrame:
+    used = with_micros(log).select("session_id", "entity_id", US, F.explode(F.array(
+        F.struct(F.lit("resource").alias("kind"), F.col("resource_accessed").alias("value")),
+        F.struct(F.lit("device").alias("kind"), F.col("device_fingerprint").alias("value")))).alias("used"))
+    used = used.where((F.col("used.kind") == "resource") | F.col("used.value").isNotNull())
+    first = used.groupBy("entity_id", "used").agg(F.min(F.struct(US, "session_id")).alias("first"))
+    flags = first.groupBy(F.col("first.session_id").alias("session_id")).agg(
+        F.max((F.col("used.kind") == "resource").cast("int")).alias("new_resource_flag"),
+        F.max((F.col("used.kind") == "device").cast("int")).alias("new_device_flag"))
+    return rows.join(flags, "session_id", "left").fillna(0, ["new_resource_flag", "new_device_flag"])
 
 
 def previous_event_features(log: DataFrame, bucket_micros: int = DEFAULT_BUCKET_MICROS) -> DataFrame:
     """Seconds since the entity's previous event, distance from its location and implied speed."""
-    log = with_micros(log)
-    rows = log.select("session_id", "entity_id", US, "geo_lat", "geo_lon")
-    prev = neighbours(rows, ["entity_id"], US, "session_id", ["geo_lat", "geo_lon"],
-                      bucket_micros=bucket_micros)
-    joined = rows.join(prev, "session_id")
+    rows = neighbours(with_micros(log), ["entity_id"], US, "session_id", ["geo_lat", "geo_lon"],
+                      bucket_micros=bucket_micros, carry=[US, "geo_lat", "geo_lon"])
+    return rows.select("session_id", *_travel_columns())
+
+
+def _travel_columns() -> list[Column]:
     gap = (F.col(US) - F.col(f"prev.{US}")).cast("double") / SECOND
     dist = haversine_km(F.col("prev.geo_lat"), F.col("prev.geo_lon"), F.col("geo_lat"), F.col("geo_lon"))
     speed = F.when(dist.isNotNull(), dist / F.greatest(gap / 3600.0, F.lit(1e-6)))
-    return joined.select("session_id", gap.alias("time_gap_seconds"), dist.alias("geo_distance_km"),
-                         speed.alias("implied_speed_kmh"))
+    return [gap.alias("time_gap_seconds"), dist.alias("geo_distance_km"), speed.alias("implied_speed_kmh")]
 
 
 # ---------------------------------------------------------------------------
 # IP pass
 
-def ip_window_features(log: DataFrame, window_seconds: int = vocab.IP_WINDOW_SECONDS,
-                       bucket_micros: int = DEFAULT_BUCKET_MICROS) -> DataFrame:
-    """Recent events, failures and exact distinct entities per source IP.
+def ip_event_counts(log: DataFrame, window_seconds: int = vocab.IP_WINDOW_SECONDS) -> DataFrame:
+    """Recent events and failures per source IP, without the distinct entities."""
+    counts = {"n": F.lit(1).cast("long"), "fails": is_failure().cast("long")}
+    sums = recent_sums(with_micros(log), ["source_ip"], US, "session_id", window_seconds * SECOND, counts)
+    return sums.withColumnsRenamed({"trail_n": "ip_recent_event_count", "trail_fails": "ip_recent_failure_count"})
+
+
+def ip_window_features(log: DataFrame, window_seconds: int = vocab.IP_WINDOW_SECONDS, carry: Sequence[str] = ()) -> DataFrame:
+    """Recent events, failures and exact distinct entities per source IP, with the columns of ``log`` named in ``carry``.
 
     Distinct entities use runs of each (IP, entity) pair: a row opens a run when the
-    pair's previous row is more than the window older, and closes one when the
-    pair's next row is more than the window newer.  The distinct count in a frame
-    is the runs opened before the row minus the runs closed before the frame.
+    pair's previous row is more than the window older, or older than all its task sees, and
+    closes one when the pair's next row is more than the window newer.  The distinct count in a
+    frame is the runs opened before the row minus the runs closed before the frame.
     """
-    log = with_micros(log)
     w = window_seconds * SECOND
-    rows = log.select("session_id", "source_ip", "entity_id", US, is_failure().cast("long").alias("_fail"))
-    pair = neighbours(rows, ["source_ip", "entity_id"], US, "session_id", [], previous=True, following=True,
-                      bucket_micros=bucket_micros)
-    rows = rows.join(pair, "session_id").select(
-        "session_id", "source_ip", US, "_fail",
-        (F.col(f"prev.{US}").isNull() | (F.col(f"prev.{US}") < F.col(US) - w)).cast("long").alias("_open"),
-        (F.col(f"next.{US}").isNull() | (F.col(f"next.{US}") > F.col(US) + w)).cast("long").alias("_close"),
-    )
-    sums = trailing_sums(
-        rows, ["source_ip"], US, "session_id", w,
-        before_values={"n": F.lit(1).cast("long"), "fails": F.col("_fail"), "runs": F.col("_open")},
-        expired_values={"n": F.lit(1).cast("long"), "fails": F.col("_fail"), "runs": F.col("_close")},
-    )
-    return sums.select(
-        "session_id",
-        F.col("trail_n").alias("ip_recent_event_count"),
-        F.col("trail_fails").alias("ip_recent_failure_count"),
-        F.col("trail_runs").alias("ip_recent_distinct_entities"),
-    )
+    rows = near_neighbours(with_micros(log), ["source_ip", "entity_id"], US, "session_id", w)
+    opens = F.col("prev_time").isNull() | (F.col("prev_time") < F.greatest(F.col(US) - w, F.col("_since")))
+    closes = F.col("next_time").isNull() | (F.col("next_time") > F.col(US) + w)
+    counts = {"n": F.lit(1).cast("long"), "fails": is_failure().cast("long")}
+    sums = recent_sums(rows, ["source_ip"], US, "session_id", w, {**counts, "runs": opens.cast("long")},
+                       {**counts, "runs": closes.cast("long")}, carry)
+    return sums.withColumnsRenamed({"trail_n": "ip_recent_event_count", "trail_fails": "ip_recent_failure_count",
+                                    "trail_runs": "ip_recent_distinct_entities"})
 
 
 # ---------------------------------------------------------------------------
@@ -275,24 +274,19 @@ def log_columns() -> list[Column]:
 
 
 def feature_matrix(log: DataFrame, entity_window_seconds: int = vocab.ENTITY_WINDOW_SECONDS,
-                   ip_window_seconds: int = vocab.IP_WINDOW_SECONDS, peers: DataFrame | None = None,
-                   bucket_micros: int = DEFAULT_BUCKET_MICROS) -> DataFrame:
-    """The full per-session feature table: identifiers plus 22 feature columns."""
+                   ip_window_seconds: int = vocab.IP_WINDOW_SECONDS, peers: DataFrame | None = None) -> DataFrame:
+    """The full per-session feature table: identifiers plus 22 feature columns.
+
+    The rows go through one pass by source IP and one by entity and take their columns along, so
+    none is joined back to the log.
+    """
     log = with_micros(log)
-    ident = log.select(*IDENTIFIER_COLUMNS)
-    parts = [
-        entity_window_features(log, entity_window_seconds, peers, bucket_micros),
-        novelty_flags(log),
-        previous_event_features(log, bucket_micros),
-        ip_window_features(log, ip_window_seconds, bucket_micros),
-        event_flags(log),
-    ]
-    out = ident
-    for p in parts:
-        out = out.join(p, "session_id", "left")
-    out = out.select(*IDENTIFIER_COLUMNS, *[c for c in FEATURE_COLUMNS if not c.startswith("log_")],
-                     *log_columns())
-    return out.select(*IDENTIFIER_COLUMNS, *FEATURE_COLUMNS)
+    event = [c for c in (*IDENTIFIER_COLUMNS, "session_duration", "geo_lat", "geo_lon") if c != "session_id"]
+    by_ip = ip_window_features(log, ip_window_seconds, carry=event)
+    counts = [c for c in by_ip.columns if c.startswith("ip_")]
+    rows = entity_features(by_ip, entity_window_seconds, peer_group_stats(log) if peers is None else peers,
+                           carry=[c for c in IDENTIFIER_COLUMNS if c != "session_id"] + counts, uses=log)
+    return rows.select("*", *flag_columns(), *log_columns()).select(*IDENTIFIER_COLUMNS, *FEATURE_COLUMNS)
 
 
 def model_vector_columns() -> list[Column]:
@@ -305,13 +299,16 @@ def model_input(features: DataFrame) -> DataFrame:
     return features.select("session_id", F.array(*model_vector_columns()).alias("features"))
 
 
-def new_device_rule(log: DataFrame, bucket_micros: int = DEFAULT_BUCKET_MICROS,
-                    window_seconds: int = vocab.ENTITY_WINDOW_SECONDS) -> DataFrame:
-    """Sessions where an entity out of cold start shows a device fingerprint for the first time."""
+def new_device_travel(log: DataFrame, window_seconds: int = vocab.ENTITY_WINDOW_SECONDS) -> DataFrame:
+    """Sessions where an entity out of cold start shows a device fingerprint for the first time, with their travel."""
     log = with_micros(log)
-    sums = entity_window_sums(log, window_seconds, bucket_micros).filter(
-        F.col("n") >= vocab.COLD_START_MIN_SESSIONS).select("session_id")
-    rows = log.select("session_id", "entity_id", "device_fingerprint", US)
-    new_dev = first_occurrence(rows.filter(F.col("device_fingerprint").isNotNull()),
-                               ["entity_id", "device_fingerprint"], US, "session_id", "new_device_flag")
-    return rows.join(new_dev, "session_id").join(sums, "session_id").select("session_id", "entity_id")
+    event = ["entity_id", "timestamp", "source_ip", "device_fingerprint"]
+    rows = entity_window_sums(log, window_seconds, carry=[*event, US, "geo_lat", "geo_lon"], previous=["geo_lat", "geo_lon"])
+    first = first_occurrence(log.where(F.col("device_fingerprint").isNotNull()),
+                             ["entity_id", "device_fingerprint"], US, "session_id", "new_device_flag")
+    return rows.where(F.col("n") >= vocab.COLD_START_MIN_SESSIONS).join(first, "session_id").select(
+        "session_id", *event, *_travel_columns())
+
+
+def new_device_rule(log: DataFrame, window_seconds: int = vocab.ENTITY_WINDOW_SECONDS) -> DataFrame:
+    return new_device_travel(log, window_seconds).select("session_id", "entity_id")

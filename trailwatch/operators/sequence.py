@@ -9,7 +9,10 @@ with small per-bucket aggregates:
   ``(time, id)`` order) minus the sum over the rows older than a window: a
   trailing-window sum whose frame holds every earlier row at most ``window``
   older, ties included, the row itself excluded.
-* :func:`neighbours` gives the previous and/or next row of the same key.
+* :func:`recent_sums` gives the same for windows so short that a task can also hold
+  the window before its bucket, and then needs one shuffle and no stitching.
+* :func:`neighbours` gives the previous and/or next row of the same key, and
+  :func:`near_neighbours` only their times, where they lie within a short window.
 * :func:`overtaken` marks rows that a newer row of the same key came before.
 
 All are exact for any bucket size; the bucket only sets the task grain.
@@ -38,6 +41,9 @@ def trailing_sums(
     before_values: Mapping[str, Column],
     expired_values: Mapping[str, Column] | None = None,
     bucket_micros: int | None = None,
+    carry: Sequence[str] = (),
+    previous: Sequence[str] = (),
+    opening: Sequence[str] = (),
 ) -> DataFrame:
     """Trailing-window sums per key, exact under time ties, with one shuffle of the rows.
 
@@ -49,8 +55,12 @@ def trailing_sums(
         same values) over the key's rows with ``time <= row time - window - 1``.
 
     With equal values that is the sum over every earlier row at most ``window``
-    older, ties included and the row itself excluded.  Returns ``id_col`` plus
-    the ``trail_`` columns.
+    older, ties included and the row itself excluded.  Returns ``id_col``, the
+    columns named in ``carry`` and the ``trail_`` columns.
+
+    The same pass can tell more of the key: with ``previous``, the struct ``prev`` holds
+    ``time_col`` and those columns of the key's previous row (NULL on its first); with
+    ``opening``, the struct ``opening`` holds those columns of the key's first row.
 
     Rows are cut into buckets of width ``B``, with ``window + 1 = m x B + r``.
     The oldest time a row of bucket b still sees lies in bucket b - m or
@@ -74,38 +84,97 @@ def trailing_sums(
 
     base = df.select(*[F.col(k) for k in keys], F.col(time_col).alias("_t"), F.col(id_col).alias("_id"),
                      *[val(before_values, n).alias(f"_b_{n}") for n in names],
-                     *[val(expired_values, n).alias(f"_e_{n}") for n in names])
+                     *[val(expired_values, n).alias(f"_e_{n}") for n in names],
+                     *[F.col(c).alias(f"_c_{c}") for c in carry],
+                     *([F.struct(time_col, *previous).alias("_row")] if previous else []),
+                     *([F.struct(*opening).alias("_open")] if opening else []))
     base = base.withColumn("_bk", _bucket(F.col("_t"), bucket))
     real = base.select(*keys, "_bk", "_t", "_id", F.lit(1).alias("_kind"),
                        *[F.col(f"_b_{n}").alias(f"_v_{n}") for n in names],
-                       *[F.col(f"_b_{n}").alias(f"_self_{n}") for n in names])
+                       *[F.col(f"_b_{n}").alias(f"_self_{n}") for n in names],
+                       *[f"_c_{c}" for c in carry], *(["_row"] if previous else []))
     zero = {n: F.lit(0).cast(base.schema[f"_b_{n}"].dataType) for n in names}
     expiry = base.select(*keys, F.explode(F.array(*[F.col("_bk") + F.lit(d) for d in targets])).alias("_bk"),
                          (F.col("_t") + F.lit(w1)).alias("_t"), "_id", F.lit(0).alias("_kind"),
                          *[(-F.col(f"_e_{n}")).alias(f"_v_{n}") for n in names],
                          *[zero[n].alias(f"_self_{n}") for n in names])
-    u = real.unionByName(expiry)
-    w_run = (Window.partitionBy(*keys, "_bk").orderBy("_t", "_kind", "_id")
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    u = u.select(*keys, "_bk", "_id", "_kind",
+    u = real.unionByName(expiry, allowMissingColumns=True)
+    in_order = Window.partitionBy(*keys, "_bk").orderBy("_t", "_kind", "_id")
+    w_run = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = F.last("_row", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    u = u.select(*keys, "_bk", "_id", "_kind", *[f"_c_{c}" for c in carry], *([within.alias("_within")] if previous else []),
                  *[(F.sum(f"_v_{n}").over(w_run) - F.col(f"_self_{n}")).alias(f"_run_{n}") for n in names])
     u = u.filter(F.col("_kind") == 1)
 
     # Earlier buckets: sum(before) over buckets < b minus sum(expired) over buckets that lie before
     # all those whose rows were shifted into b, from one row per (key, bucket): at most the number of rows, usually far fewer.
     totals = base.groupBy(*keys, "_bk").agg(*[F.sum(f"_b_{n}").alias(f"_tb_{n}") for n in names],
-                                            *[F.sum(f"_e_{n}").alias(f"_te_{n}") for n in names])
+                                            *[F.sum(f"_e_{n}").alias(f"_te_{n}") for n in names],
+                                            *([F.max_by("_row", F.struct("_t", "_id")).alias("_row")] if previous else []),
+                                            *([F.min_by("_open", F.struct("_t", "_id")).alias("_open")] if opening else []))
     w_before = Window.partitionBy(*keys).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
     w_recent = Window.partitionBy(*keys).orderBy("_bk").rangeBetween(-max(targets), -1)
     offsets = totals.select(
         *keys, "_bk",
         *[(F.coalesce(F.sum(F.col(f"_tb_{n}") - F.col(f"_te_{n}")).over(w_before), F.lit(0))
-           + F.coalesce(F.sum(f"_te_{n}").over(w_recent), F.lit(0))).alias(f"_off_{n}") for n in names])
+           + F.coalesce(F.sum(f"_te_{n}").over(w_recent), F.lit(0))).alias(f"_off_{n}") for n in names],
+        *([F.last("_row").over(w_before).alias("_earlier")] if previous else []),
+        *([F.first("_open").over(Window.partitionBy(*keys).orderBy("_bk")).alias("opening")] if opening else []))
     out = u.join(offsets, [*keys, "_bk"], "inner")
-    return out.select(F.col("_id").alias(id_col),
+    return out.select(F.col("_id").alias(id_col), *[F.col(f"_c_{c}").alias(c) for c in carry],
+                      *([F.coalesce("_within", "_earlier").alias("prev")] if previous else []),
+                      *(["opening"] if opening else []),
                       *[(F.col(f"_off_{n}") + F.col(f"_run_{n}")).alias(f"trail_{n}") for n in names])
 
 
+def _reached(t: Column, before: int, after: int, bucket: int) -> Column:
+    """The time buckets that a row is in, or that begin within ``after`` of it or end within ``before`` of it."""
+    return F.sequence(_bucket(t - before, bucket), _bucket(t + after, bucket))
+
+
+def recent_sums(df: DataFrame, keys: Sequence[str], time_col: str, id_col: str, window_micros: int,
+                enter: Mapping[str, Column], leave: Mapping[str, Column] | None = None, carry: Sequence[str] = (),
+                bucket_micros: int | None = None) -> DataFrame:
+    """Trailing sums as in :func:`trailing_sums`, for a short window, in one shuffle and without a join.
+
+    Each row adds ``enter`` when it comes into the frame and takes away ``leave`` (default: the
+    same) when it drops out.  A bucket also gets the rows of the window before it.  ``enter`` may
+    read ``_since``, the earliest time that its bucket sees.  Returns ``id_col``, ``carry`` and ``trail_`` columns.
+    """
+    w = int(window_micros)
+    bucket = int(bucket_micros or 8 * (w + 1))
+    t = F.col(time_col)
+    placed = df.withColumn("_bk", F.explode(_reached(t, 0, w, bucket))).withColumn("_since", F.col("_bk") * bucket - w)
+    steps = placed.withColumn("_enters", F.explode(F.array(F.lit(True), F.lit(False))))
+    own = F.col("_enters") & (F.col("_bk") == _bucket(t, bucket))
+    steps = steps.select(
+        *keys, "_bk", F.col(id_col).alias("_id"), "_enters", own.alias("_own"),
+        F.when(F.col("_enters"), t).otherwise(t + (w + 1)).alias("_t"),
+        *[F.when(own, F.col(c)).alias(f"_c_{c}") for c in carry],
+        *[F.when(F.col("_enters"), value).otherwise(-(leave or enter)[n]).alias(f"_v_{n}") for n, value in enter.items()])
+    earlier = (Window.partitionBy(*keys, "_bk").orderBy("_t", "_enters", "_id")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    sums = steps.select("_id", "_own", *[f"_c_{c}" for c in carry],
+                        *[F.coalesce(F.sum(f"_v_{n}").over(earlier), F.lit(0)).alias(f"trail_{n}") for n in enter])
+    return sums.where("_own").select(F.col("_id").alias(id_col), *[F.col(f"_c_{c}").alias(c) for c in carry],
+                                     *[f"trail_{n}" for n in enter])
+
+
+def near_neighbours(df: DataFrame, keys: Sequence[str], time_col: str, id_col: str, window_micros: int,
+                    bucket_micros: int | None = None) -> DataFrame:
+    """``df`` with ``prev_time`` and ``next_time``: when the key's previous and next row came.
+
+    Rows further away than the window may count as missing (NULL).  One shuffle: a bucket also
+    gets the rows within the window on both sides of it.
+    """
+    w = int(window_micros)
+    bucket = int(bucket_micros or 8 * (w + 1))
+    in_order = Window.partitionBy(*keys, "_bk").orderBy(time_col, id_col)
+    placed = df.withColumn("_bk", F.explode(_reached(F.col(time_col), w, w, bucket)))
+    placed = placed.withColumns({"prev_time": F.lag(time_col).over(in_order), "next_time": F.lead(time_col).over(in_order)})
+    return placed.where(F.col("_bk") == _bucket(F.col(time_col), bucket)).drop("_bk")
+
+
 def neighbours(
     df: DataFrame,
     keys: Sequence[str],
@@ -115,17 +184,18 @@ def neighbours(
     previous: bool = True,
     following: bool = False,
     bucket_micros: int = DEFAULT_BUCKET_MICROS,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """The previous and/or next row of the same key in ``(time, id)`` order.
 
-    Returns ``id_col`` plus ``prev`` and/or ``next`` struct columns holding
+    Returns ``id_col``, the columns named in ``carry``, and ``prev`` and/or ``next`` struct columns holding
     ``time_col`` and ``columns`` of that row, NULL at the ends of the key.
     Rows are windowed within ``(key, time bucket)``; the first (last) row of a
     bucket takes the last (first) row of the previous (next) non-empty bucket.
     """
     keys = list(keys)
     payload = [time_col, *[c for c in columns if c != time_col]]
-    d = df.select(*keys, time_col, id_col, *[c for c in columns if c != time_col]).withColumn(
+    d = df.select(*dict.fromkeys([*keys, time_col, id_col, *columns, *carry])).withColumn(
         "_bk", _bucket(F.col(time_col), bucket_micros))
     row = F.struct(*[F.col(c) for c in payload])
     ordering = F.struct(F.col(time_col).alias("_t"), F.col(id_col).alias("_i"), row.alias("_r"))
@@ -148,7 +218,7 @@ def neighbours(
         out_cols.append(F.coalesce(F.col("_lag"), F.col("_prev_bucket")).alias("prev"))
     if following:
         out_cols.append(F.coalesce(F.col("_lead"), F.col("_next_bucket")).alias("next"))
-    return d.select(id_col, *out_cols)
+    return d.select(id_col, *carry, *out_cols)
 
 
 def overtaken(df: DataFrame, keys: Sequence[str], time_col: str, arrival_col: str, flag_name: str,

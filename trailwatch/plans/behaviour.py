@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trailwatch import vocab
 from trailwatch.operators import features as fx
 from trailwatch.operators.commands import command_surprise as surprise_of_commands
 from trailwatch.operators.labels import temporal_split
@@ -26,11 +27,9 @@ def _entity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def cold_start(spark: SparkSession, base_dir: str) -> DataFrame:
-    log = read_clean_log(spark, base_dir)
-    sums = fx.entity_window_sums(log)
-    return log.select("session_id", "entity_id").join(sums, "session_id").select(
-        "session_id", "entity_id", F.col("n").alias("prior_session_count"),
-        (F.col("n") < 5).cast("int").alias("is_cold_start"))
+    sums = fx.entity_window_sums(read_clean_log(spark, base_dir), carry=["entity_id"])
+    return sums.select("session_id", "entity_id", F.col("n").alias("prior_session_count"),
+                       (F.col("n") < vocab.COLD_START_MIN_SESSIONS).cast("int").alias("is_cold_start"))
 
 
 def hour_deviation(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -67,11 +66,11 @@ def _ip(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ip_event_count(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _ip(spark, base_dir).select("session_id", "ip_recent_event_count")
+    return fx.ip_event_counts(read_clean_log(spark, base_dir)).select("session_id", "ip_recent_event_count")
 
 
 def ip_failure_count(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _ip(spark, base_dir).select("session_id", "ip_recent_failure_count")
+    return fx.ip_event_counts(read_clean_log(spark, base_dir)).select("session_id", "ip_recent_failure_count")
 
 
 def ip_distinct_entities(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -83,14 +82,7 @@ def event_flags(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def log_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    log = read_clean_log(spark, base_dir)
-    parts = (
-        log.select("session_id")
-        .join(fx.entity_window_sums(log).select("session_id", F.col("n").alias("prior_session_count")), "session_id")
-        .join(fx.previous_event_features(log), "session_id")
-        .join(fx.ip_window_features(log), "session_id")
-    )
-    return parts.select("session_id", *fx.log_columns())
+    return feature_matrix(spark, base_dir).select("session_id", *[c for c in fx.FEATURE_COLUMNS if c.startswith("log_")])
 
 
 def feature_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -121,13 +113,7 @@ def new_device_travel(spark: SparkSession, base_dir: str) -> DataFrame:
     fast would they have had to travel?"  The ranking is a global order over the
     rule hits only, a small fraction of the log.
     """
-    log = read_clean_log(spark, base_dir)
-    hits = fx.new_device_rule(log)
-    travel = fx.previous_event_features(log)
-    rows = (
-        hits.join(log.select("session_id", "timestamp", "source_ip", "device_fingerprint"), "session_id")
-        .join(travel, "session_id")
-    )
+    rows = fx.new_device_travel(read_clean_log(spark, base_dir))
     # The hits are few but costly to derive, and dealing them out in ranges reads them twice, so store them once.
     checkpoint_root(spark)
     rows = rows.checkpoint()

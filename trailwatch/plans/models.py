@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 
 from trailwatch import vocab
 from trailwatch.models.classifier import AttackTypeClassifier, AttackTypeModel
-from trailwatch.models.isolation_forest import IsolationForest, IsolationForestModel
+from trailwatch.models.isolation_forest import IsolationForestModel, fit_detector
 from trailwatch.models.treeshap import shap_values_df
 from trailwatch.operators import explain as xp
 from trailwatch.operators import features as fx
 from trailwatch.operators import labels as lb
 from trailwatch.operators import storage
+from trailwatch.operators.backtest import BACKTEST_SCHEMA
+from trailwatch.operators.backtest import retraining_backtest as backtest
 from trailwatch.operators.alerts import build_alerts as _build_alerts
 from trailwatch.operators.ranking import exact_quantile
 from trailwatch.session import stored, work_root
@@ -79,16 +81,7 @@ def training_run(spark: SparkSession, base_dir: str, fraction: float = 0.7, num_
         return _RUNS[key]
     rows = feats.join(split, "session_id")
     train = rows.filter(F.col("split") == "train")
-    detector = IsolationForest(num_trees=num_trees, seed=seed).fit(
-        train.select("session_id", F.array(*fx.model_vector_columns()).alias("features")))
-    train_scores = stored(detector.transform(train.select("session_id", F.array(*fx.model_vector_columns())
-                                                          .alias("features"))).select("session_id", "anomaly_score"),
-                          "training-scores")
-    stats = train_scores.agg(F.min("anomaly_score").alias("lo"), F.max("anomaly_score").alias("hi")).first()
-    threshold = exact_quantile(train_scores, F.col("anomaly_score"), 1.0 - detector.params["contamination"]) \
-        .first()["quantile"]
-    detector = detector.with_params(threshold=float(threshold), train_min=float(stats["lo"]),
-                                    train_max=float(stats["hi"]))
+    detector = fit_detector(train.select("session_id", F.array(*fx.model_vector_columns()).alias("features")), num_trees, seed)
     attacks = lb.training_attacks(train, read_labels(spark, base_dir))
     classifier = AttackTypeClassifier(num_trees=num_trees, seed=seed).fit(attacks)
     own = uuid.uuid4().hex[:8]
@@ -263,3 +256,17 @@ def tune_contamination(spark: SparkSession, base_dir: str, contaminations: tuple
             .select("label", "anomaly_score", tried.alias("tried")).groupBy("tried.contamination", "label")
             .agg(F.count("*").alias("n"), F.count_if(F.col("anomaly_score") > F.col("tried.limit")).alias("flagged"))
             .withColumn("flag_rate_pct", F.round(100.0 * F.col("flagged") / F.col("n"), 1)))
+
+
+def retraining_backtest(spark: SparkSession, base_dir: str, fraction: float = 0.7, num_trees: int = 300,
+                        seed: int = 42) -> DataFrame:
+    """Per day after the training split, what a detector refitted that day catches beside one never refitted.
+
+    Shows how fast a model ages, and so how often to retrain.
+    """
+    feats = feature_table(spark, base_dir)
+    cutoff = lb.split_cutoff(feats, fraction).first()
+    if cutoff is None:
+        return spark.createDataFrame([], BACKTEST_SCHEMA)
+    rows = feats.select("session_id", F.to_date("timestamp").alias("day"), F.array(*fx.model_vector_columns()).alias("features"))
+    return backtest(rows, read_labels(spark, base_dir), cutoff["cutoff"].date(), lambda train: fit_detector(train, num_trees, seed))
