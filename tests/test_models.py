@@ -6,6 +6,7 @@ import itertools
 import math
 import os
 import tempfile
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 
 from trailwatch import vocab
 from trailwatch.models.classifier import AttackTypeClassifier, AttackTypeModel
-from trailwatch.models.isolation_forest import IsolationForest, IsolationForestModel, average_path_length
+from trailwatch.models.isolation_forest import (NODE_SCHEMA, IsolationForest, IsolationForestModel,
+                                                average_path_length, grow_tree)
 from trailwatch.models.treeshap import leaf_tables, shap_values_df, tree_shap
 
 
@@ -115,6 +117,20 @@ def test_isolation_forest_ignores_partitioning_and_survives_reload(spark):
     assert np.array_equal(a.score_matrix(x), c.score_matrix(x))
 
 
+def test_scoring_needs_no_more_memory_for_more_trees():
+    rng = np.random.default_rng(1)
+    x = rng.normal(size=(20_000, 3))
+    nodes = [(t, *node) for t in range(200) for node in grow_tree(x[rng.integers(20_000, size=64)], rng, 6)]
+    model = IsolationForestModel(pd.DataFrame(nodes, columns=NODE_SCHEMA.names), {"sample_size": 64})
+    model.arrays()
+    tracemalloc.start()
+    scores = model.score_matrix(x)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert ((scores > 0) & (scores <= 1)).all()
+    assert peak < 10_000_000
+
+
 def test_average_path_length():
     assert average_path_length(1) == 0.0 and average_path_length(2) == 1.0
     assert float(average_path_length(256)) == pytest.approx(2 * (math.log(255) + 0.5772156649) - 2 * 255 / 256)
