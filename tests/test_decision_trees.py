@@ -1,12 +1,15 @@
-"""The attack classifier's trees: best splits, and a forest that stays small on the driver."""
+"""The attack classifier's trees: best splits, a forest that stays small on the driver, and attributions of many rows."""
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 
 from tests.test_models import attack_rows
 from trailwatch.models.classifier import AttackTypeClassifier
 from trailwatch.models.decision_tree import Forest, TrainingRows, grow_tree
+from trailwatch.models.treeshap import leaf_tables, tree_shap
 
 
 def test_root_split_has_the_largest_drop_in_impurity():
@@ -37,3 +40,19 @@ def test_forest_is_a_table_and_takes_few_bytes_a_node(spark):
     assert sum(a.nbytes for a in (forest.feature, forest.threshold, forest.left, forest.counts)) <= 32 * forest.starts[-1]
     again = AttackTypeClassifier(num_trees=7, seed=3).fit(rows.repartition(5)).broadcast().value
     assert all(np.array_equal(a, b) for a, b in zip(vars(forest).values(), vars(again).values()))
+
+
+def test_attributions_of_many_rows_need_little_memory():
+    rng = np.random.default_rng(6)
+    x, labels = rng.uniform(size=(3000, 6)), rng.integers(0, 3, size=3000)
+    tree = grow_tree(TrainingRows.binned(x, labels, np.ones(3), 64), rng, 30)
+    forest = Forest(np.array([0, len(tree["left"])]), tree["feature"], tree["threshold"], tree["left"],
+                    tree["counts"].reshape(-1, 3), np.ones(3))
+    tables = leaf_tables(forest.nodes(0), 6)
+    assert len(tables[0]["value"]) > 300
+    tracemalloc.start()
+    phi, base = tree_shap(tables, x, labels)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.allclose(base + phi.sum(axis=1), forest.probabilities(x)[np.arange(3000), labels])
+    assert peak < 50_000_000
