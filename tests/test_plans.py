@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from trailwatch.operators import features as fx
 from trailwatch.plans import analyst
-from trailwatch.sources.tables import read_clean_log
+from trailwatch.sources.tables import clean_log, read_clean_log, read_table, sorted_clean_log
 
 
 def physical_plan(df) -> str:
@@ -29,6 +29,15 @@ def test_feature_matrix_shuffles_little_without_broadcasts(spark, sf_dir):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
 
 
+def test_clean_log_is_moved_and_sorted_once(spark, sf_dir):
+    raw = read_table(spark, sf_dir, "access_events")
+    plan = physical_plan(sorted_clean_log(raw))
+    assert plan.count("Exchange ") == 1 and plan.count("Sort [") == 1
+    log = sorted_clean_log(raw.union(raw.limit(500)))
+    assert log.count() == clean_log(raw).count()
+    assert log.exceptAll(clean_log(raw)).isEmpty()
+
+
 def test_entity_lookup_filter_reaches_the_scan(spark, sf_dir):
     plan = physical_plan(analyst.entity_history(spark, sf_dir, entity_id="dev_0000000"))
     assert "EqualTo(entity_id,dev_0000000)" in plan
