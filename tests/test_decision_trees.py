@@ -9,7 +9,7 @@ import numpy as np
 from tests.test_models import attack_rows
 from trailwatch.models.classifier import AttackTypeClassifier
 from trailwatch.models.decision_tree import Forest, TrainingRows, grow_tree
-from trailwatch.models.treeshap import leaf_tables, tree_shap
+from trailwatch.models.treeshap import leaf_tables, satisfied, tree_shap
 
 
 def test_root_split_has_the_largest_drop_in_impurity():
@@ -56,3 +56,22 @@ def test_attributions_of_many_rows_need_little_memory():
     tracemalloc.stop()
     assert np.allclose(base + phi.sum(axis=1), forest.probabilities(x)[np.arange(3000), labels])
     assert peak < 50_000_000
+
+
+def test_rows_reach_leaves_at_any_depth():
+    # Input 0 is split again and again, so leaves lie at depths 1 to 9; a missing number goes right.
+    left = np.array([n + 1 if n % 2 == 0 and n < 18 else -1 for n in range(19)])
+    left[0::2][:9] = np.arange(1, 19, 2)
+    threshold = np.where(left > 0, np.arange(19) / 2, 0.0)
+    counts = np.eye(19, dtype=np.int32)
+    forest = Forest(np.array([0, 19]), np.where(left > 0, 0, -1).astype(np.int8), threshold, left.astype(np.int32), counts, np.ones(19))
+    x = np.array([[0.0], [0.5], [3.0], [7.5], [8.0], [99.0], [np.nan]])
+    assert forest.probabilities(x).argmax(axis=1).tolist() == [1, 3, 7, 17, 17, 18, 18]
+    assert forest.probabilities(x[:0]).shape == (0, 19)
+
+
+def test_each_limit_of_a_tree_is_compared_with_the_rows_once():
+    x = np.array([[0.0, 1.0, 2.0, np.nan], [5.0, 5.0, 6.0, 7.0]])
+    path = np.array([[0, 1], [1, 0]])
+    lo, hi = np.array([[-np.inf, 5.0], [-np.inf, 0.0]]), np.array([[1.0, np.inf], [5.0, 2.0]])
+    assert satisfied(x, path, lo, hi).tolist() == [[1, 1, 2, 2], [1, 3, 2, 0]]
