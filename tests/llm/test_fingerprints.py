@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from trailwatch.llm.fingerprints import fingerprint, fingerprint_classes, fingerprint_links
+from trailwatch.llm.fingerprints import fingerprint, fingerprint_classes, fingerprint_links, leaders
 from trailwatch.llm.graph import components
 
 TEXTS = [None, "", " \t\n", "one", "ONE", "one two three", "É é  É\x0bé é", "same words " * 3_000, "a b c d"]
@@ -60,6 +60,17 @@ def test_links_reach_all_that_are_alike(spark, compared):
     assert sorted(map(sorted, together.values())) == sorted(sorted(c) for c in expected.values() if len(c) > 1)
 
 
+def test_each_fingerprint_of_a_list_gets_one_leader():
+    values = np.array([0b11111, 1 << 40, 0, 0b1111, -1, -2], np.int64)
+    assert leaders(values).tolist() == [0, 0, 0, 0, -2, -2]
+    assert len(leaders(values[:0])) == 0
+
+
+def test_a_family_of_fingerprints_needs_few_links(spark):
+    family = spark.range(256).selectExpr("(id & 15) | ((id >> 4) << 32) as fingerprint")
+    assert fingerprint_links(family).count() < 8 * 256
+
+
 def test_classes_of_documents(spark):
     rows = [(i, t, "x") for i, t in enumerate(TEXTS)] + [(None, "a b c d", "x"), (None, "alone in the world", "x")]
     table = spark.createDataFrame(rows, "doc_id long, text string, fingerprint string").repartition(3)

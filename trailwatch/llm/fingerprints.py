@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -61,10 +62,27 @@ def _alike(a: Column, b: Column) -> Column:
     return F.bit_count(a.bitwiseXOR(b)) <= DIFFERENT_BITS
 
 
+def leaders(values: np.ndarray) -> np.ndarray:
+    """For each of some different fingerprints, the smallest that it reaches among them over others that are alike."""
+    order = np.argsort(values)
+    rest, found, todo = order, np.empty_like(values), []
+    bits = values.view(np.uint64)
+    while len(rest) or todo:
+        if not todo:
+            leader, todo, rest = values[rest[0]], [rest[0]], rest[1:]
+        at = todo.pop()
+        found[at] = leader
+        alike = np.bitwise_count(bits[rest] ^ bits[at]) <= DIFFERENT_BITS
+        todo += rest[alike].tolist()
+        rest = rest[~alike]
+    return found
+
+
 def fingerprint_links(fingerprints: DataFrame, compared: int = COMPARED) -> DataFrame:
     """(a, b), links that connect all of the different ``fingerprints`` that are alike, directly or through others.
 
-    Lists of up to ``compared`` fingerprints are compared pair by pair.  Those in a
+    Lists of up to ``compared`` fingerprints are compared pair by pair, and each fingerprint there gets
+    one link, to the smallest that it reaches.  Those in a
     longer list are linked through what lies between them: two fingerprints differ in at
     most four bits exactly when changing up to two bits in each can make them equal.
     So the work for a fingerprint is bounded, however many others are like it.
@@ -80,10 +98,14 @@ def fingerprint_links(fingerprints: DataFrame, compared: int = COMPARED) -> Data
     longer = lists.where("held > 2").select("list", "held")
     members = stored(possible_members(listed, F.col("list"), blocked_filter(longer, F.col("list"))).join(longer, "list"),
                      "listed-fingerprints")
-    before = F.collect_list("fingerprint").over(
-        W.partitionBy("list").orderBy("fingerprint").rowsBetween(-compared, -1))
-    near = members.where(F.col("held") <= compared).select(F.col("fingerprint").alias("node"), before.alias("before")).select(
-        "node", F.filter("before", lambda other: _alike(other, F.col("node"))).alias("near")).where(F.size("near") > 0)
+
+    @F.pandas_udf("array<long>")
+    def led(lists: pd.Series) -> pd.Series:
+        return lists.map(lambda held: leaders(np.array(held, np.int64)))
+
+    short = members.where(F.col("held") <= compared).groupBy("list").agg(F.collect_list("fingerprint").alias("b"))
+    links = F.filter(F.arrays_zip(led("b").alias("a"), "b"), lambda link: link["a"] != link["b"])
+    short = short.select(F.explode(links).alias("link")).select("link.*").distinct()
 
     changes = [0, *(1 << i for i in range(64)), *(1 << i | 1 << j for i, j in combinations(range(64), 2))]
     changes = np.array(changes, np.uint64).view(np.int64).tolist()
@@ -92,7 +114,7 @@ def fingerprint_links(fingerprints: DataFrame, compared: int = COMPARED) -> Data
     firsts = between.groupBy("between").agg(F.min("fingerprint").alias("a"), F.max("fingerprint").alias("last")).where(
         "a < last").select("between", "a")
     through = between.join(firsts, "between").groupBy(F.col("fingerprint").alias("node")).agg(F.collect_set("a").alias("near"))
-    return pairs.union(star_links(near)).union(star_links(through))
+    return pairs.union(short).union(star_links(through))
 
 
 def fingerprint_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
