@@ -35,7 +35,7 @@ def test_clean_log_is_moved_and_sorted_once(spark, sf_dir):
     assert plan.count("Exchange ") == 1 and plan.count("Sort [") == 1
     log = sorted_clean_log(raw.union(raw.limit(500)))
     assert log.count() == clean_log(raw).count()
-    assert log.exceptAll(clean_log(raw)).isEmpty()
+    assert log.exceptAll(clean_log(raw)).collect() == []
 
 
 def test_entity_lookup_filter_reaches_the_scan(spark, sf_dir):
