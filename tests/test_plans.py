@@ -34,8 +34,7 @@ def test_clean_log_is_moved_and_sorted_once(spark, sf_dir):
     plan = physical_plan(sorted_clean_log(raw))
     assert plan.count("Exchange ") == 1 and plan.count("Sort [") == 1
     log = sorted_clean_log(raw.union(raw.limit(500)))
-    assert log.count() == clean_log(raw).count()
-    assert log.exceptAll(clean_log(raw)).collect() == []
+    assert log.orderBy("session_id").collect() == clean_log(raw).orderBy("session_id").collect()
 
 
 def test_entity_lookup_filter_reaches_the_scan(spark, sf_dir):
