@@ -29,6 +29,10 @@ def test_feature_matrix_shuffles_little_without_broadcasts(spark, sf_dir):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
 
 
+def test_address_features_move_rows_once(spark, sf_dir):
+    assert physical_plan(fx.ip_window_features(read_clean_log(spark, sf_dir))).count("Exchange ") == 1
+
+
 def test_clean_log_is_moved_and_sorted_once(spark, sf_dir):
     raw = read_table(spark, sf_dir, "access_events")
     plan = physical_plan(sorted_clean_log(raw))
