@@ -75,3 +75,14 @@ def test_each_limit_of_a_tree_is_compared_with_the_rows_once():
     path = np.array([[0, 1], [1, 0]])
     lo, hi = np.array([[-np.inf, 5.0], [-np.inf, 0.0]]), np.array([[1.0, np.inf], [5.0, 2.0]])
     assert satisfied(x, path, lo, hi).tolist() == [[1, 1, 2, 2], [1, 3, 2, 0]]
+
+
+def test_growing_keeps_no_class_table_of_all_rows():
+    rng, rows, classes = np.random.default_rng(5), 60_000, 20
+    data = TrainingRows.binned(rng.normal(size=(rows, 2)), rng.integers(classes, size=rows), np.ones(classes), 16)
+    tracemalloc.start()
+    tree = grow_tree(data, np.random.default_rng(6), 2)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert tree["depth"] > 0
+    assert peak < 8 * rows * classes
