@@ -4,6 +4,7 @@ lookups reach the Parquet scan with their filter."""
 from __future__ import annotations
 
 from trailwatch.operators import features as fx
+from trailwatch.operators.labels import temporal_split
 from trailwatch.plans import analyst
 from trailwatch.sources.tables import clean_log, read_clean_log, read_table, sorted_clean_log
 
@@ -33,6 +34,11 @@ def test_address_features_move_rows_once(spark, sf_dir):
     assert physical_plan(fx.ip_window_features(read_clean_log(spark, sf_dir))).count("Exchange ") == 1
 
 
+def test_split_does_not_rank_the_log_again(spark, sf_dir):
+    plan = physical_plan(temporal_split(read_clean_log(spark, sf_dir)))
+    assert "Window" not in plan and "Exchange hashpartitioning" not in plan
+
+
 def test_clean_log_is_moved_and_sorted_once(spark, sf_dir):
     raw = read_table(spark, sf_dir, "access_events")
     plan = physical_plan(sorted_clean_log(raw))
