@@ -5,8 +5,10 @@ from __future__ import annotations
 import tracemalloc
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tests.test_models import attack_rows
+from trailwatch import vocab
 from trailwatch.models.classifier import AttackTypeClassifier
 from trailwatch.models.decision_tree import Forest, TrainingRows, grow_tree
 from trailwatch.models.treeshap import leaf_tables, satisfied, tree_shap
@@ -86,3 +88,24 @@ def test_growing_keeps_no_class_table_of_all_rows():
     tracemalloc.stop()
     assert tree["depth"] > 0
     assert peak < 8 * rows * classes
+
+
+def _peak_of(spark, work) -> int:
+    """The most memory that Python takes on the driver, where Spark is not told to hand over Arrow columns."""
+    setting = "spark.sql.execution.arrow.pyspark.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+        spark.conf.set(setting, before)
+
+
+def test_training_attacks_take_little_memory_on_the_driver(spark):
+    inputs = [(F.rand(i) * 3).cast("int").cast("double").alias(c) for i, c in enumerate(vocab.MODEL_FEATURES)]
+    rows = spark.range(30_000).select(F.col("id").cast("string").alias("session_id"), *inputs,
+                                      F.when(F.col("id") % 2 == 0, "a").otherwise("b").alias("label"))
+    assert _peak_of(spark, lambda: AttackTypeClassifier(num_trees=1, max_depth=2).fit(rows)) < 25_000_000
