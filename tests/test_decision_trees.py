@@ -11,6 +11,7 @@ from tests.test_models import attack_rows
 from trailwatch import vocab
 from trailwatch.models.classifier import AttackTypeClassifier
 from trailwatch.models.decision_tree import Forest, TrainingRows, grow_tree
+from trailwatch.models.isolation_forest import IsolationForest
 from trailwatch.models.treeshap import leaf_tables, satisfied, tree_shap
 
 
@@ -109,3 +110,9 @@ def test_training_attacks_take_little_memory_on_the_driver(spark):
     rows = spark.range(30_000).select(F.col("id").cast("string").alias("session_id"), *inputs,
                                       F.when(F.col("id") % 2 == 0, "a").otherwise("b").alias("label"))
     assert _peak_of(spark, lambda: AttackTypeClassifier(num_trees=1, max_depth=2).fit(rows)) < 25_000_000
+
+
+def test_the_pool_of_an_isolation_forest_takes_little_memory_on_the_driver(spark):
+    rows = spark.range(40_000).select(F.col("id").cast("string").alias("session_id"),
+                                      F.array(*[F.rand(i) for i in range(15)]).alias("features"))
+    assert _peak_of(spark, lambda: IsolationForest(num_trees=120, max_samples=256).fit(rows)) < 25_000_000
