@@ -3,9 +3,14 @@ lookups reach the Parquet scan with their filter."""
 
 from __future__ import annotations
 
+import re
+
+import pandas as pd
+
 from trailwatch.operators import features as fx
 from trailwatch.operators.labels import temporal_split
 from trailwatch.plans import analyst
+from trailwatch.session import parts_for
 from trailwatch.sources.tables import clean_log, read_clean_log, read_table, sorted_clean_log
 
 
@@ -56,3 +61,13 @@ def test_session_lookup_prunes_columns(spark, sf_dir):
     plan = physical_plan(analyst.history_with_alerts(spark, sf_dir))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line and "session_id" in line]
     assert scan and all("command_sequence" not in line for line in scan)
+
+
+def test_large_logs_are_shared_by_more_tasks_than_the_session_sets(spark, sf_dir):
+    assert parts_for(spark, 2_000_000) is None and parts_for(spark, 12_300_000) == 50
+    log = read_clean_log(spark, sf_dir)
+    plan = physical_plan(fx.feature_matrix(log, parts=50))
+    # Sessions with all their columns are sorted by address, by entity and where novelty is joined on.
+    assert len(re.findall(r"Exchange hashpartitioning\((?:source_ip|entity_id|session_id)[^\n]*, 50\), REPARTITION_BY_NUM", plan)) >= 3
+    rows = [fx.feature_matrix(log, parts=n).orderBy("session_id").toPandas() for n in (None, 50)]
+    pd.testing.assert_frame_equal(*rows)
